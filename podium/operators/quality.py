@@ -12,8 +12,8 @@ def unmatched(fact: DataFrame, dim: DataFrame, on: str) -> DataFrame:
     """Fact rows whose key is NULL or equals no key of the dimension: the rows an inner join
     drops. The dimension contributes only its distinct keys, so the anti-join's build side is
     as small as it can be."""
-    keys = dim.select(quoted(on)).distinct()
-    return fact.join(keys, on=on, how="left_anti")
+    keys = dim.select(quoted(on).alias("__key")).distinct()
+    return fact.join(keys, quoted(on) == F.col("__key"), "left_anti")
 
 
 def repeated_keys(df: DataFrame, key: str, count_name: str = "variants") -> DataFrame:

@@ -202,9 +202,7 @@ def unmatched_stream_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     drops them for good."""
     events = stream.decode_events(_result_messages(spark, tables_dir), keep=("partition", "offset"))
     dim = stream.stream_dimension(table(spark, tables_dir, BIO))
-    keyed = events.where(F.col("athlete_id").isNotNull())
-    ids = dim.select(F.col("athlete_id").alias("_id")).distinct()
-    return keyed.join(ids, keyed["athlete_id"] == ids["_id"], "left_anti")
+    return unmatched(events.where(F.col("athlete_id").isNotNull()), dim, "athlete_id")
 
 
 def publish_event_results(spark: SparkSession, tables_dir: str) -> DataFrame:
