@@ -36,6 +36,7 @@ def landing_to_bronze(
     root: str,
     tables: Iterable[str] = TABLES,
     show: bool = True,
+    csv_options: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
     """Writes each landed table as bronze Parquet with no cleaning, re-reads and previews it.
 
@@ -46,7 +47,7 @@ def landing_to_bronze(
         if isinstance(landing, DataFrame):
             df = bronze_from_records(landing, table)
         else:
-            df = read_csv(spark, landing[table], infer_types=True)
+            df = read_csv(spark, landing[table], infer_types=True, **dict(csv_options or {}))
         write_layer(df, root, "bronze", table)
         out[table] = read_layer(spark, root, "bronze", table)
         preview(out[table], show=show)

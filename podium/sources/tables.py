@@ -55,8 +55,11 @@ def overwrite_table(df: DataFrame, table: Table) -> None:
 
 
 def read_table(spark: SparkSession, table: Table) -> DataFrame:
+    """The table's current rows. A catalog table is refreshed first: streaming queries append
+    through their own session, so this session's cached file listing may be stale."""
     if table.url:
         return spark.read.jdbc(table.url, table.name, properties=table.properties)
+    spark.catalog.refreshTable(table.identifier)
     return spark.read.table(table.identifier)
 
 
