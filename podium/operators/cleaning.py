@@ -61,26 +61,20 @@ def require_values(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.filter(condition)
 
 
-def split_valid_measures(df: DataFrame, columns: Iterable[str]) -> tuple[DataFrame, DataFrame]:
-    """Splits rows into those whose listed measures all parse (converted to DOUBLE) and those
-    with at least one that does not (text unchanged). Together they cover every row once."""
-    columns = list(columns)
-    ok = F.lit(True)
-    for name in columns:
-        ok = ok & parses(df, name)
-    valid = coerce_numeric(df.filter(ok), columns)
-    rejected = df.filter(~ok)
-    return valid, rejected
-
-
 def validated(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Rows whose listed measures all parse, with those measures converted to DOUBLE."""
-    return split_valid_measures(df, columns)[0]
+    """Rows whose listed measures all parse, with those measures converted to DOUBLE: the
+    measures are coerced, then rows with a NULL measure are dropped."""
+    columns = list(columns)
+    return require_values(coerce_numeric(df, columns), columns)
 
 
 def rejected(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Rows with at least one listed measure that does not parse, text unchanged."""
-    return split_valid_measures(df, columns)[1]
+    """Rows with at least one listed measure that does not parse, text unchanged. With
+    ``validated`` it covers every row exactly once."""
+    ok = F.lit(True)
+    for name in columns:
+        ok = ok & parses(df, name)
+    return df.filter(~ok)
 
 
 def rename_conflicts(dim: DataFrame, fact: DataFrame, keys: Iterable[str], prefix: str) -> DataFrame:
@@ -115,6 +109,5 @@ __all__ = [
     "rejected",
     "rename_conflicts",
     "require_values",
-    "split_valid_measures",
     "validated",
 ]
