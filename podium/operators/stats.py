@@ -14,6 +14,7 @@ from podium.operators.cleaning import quoted
 from podium.spec import StatsSpec
 
 _WEIGHT = "__results"
+_SALT = "__bucket"
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on: str) -> DataFrame:
@@ -26,10 +27,64 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on: str) -> DataFrame:
     return fact.join(dim, on=on, how="inner")
 
 
-def enrich_stream(stream: DataFrame, dim: DataFrame, on: str) -> DataFrame:
+def heavy_keys(facts: DataFrame, on: str, share: float, total: int | None = None) -> list:
+    """The keys holding at least ``share`` of ``total`` rows (by default all rows of ``facts``):
+    at most ``1 / share`` of them, so the list's size is bounded whatever the data. One partial
+    aggregation, plus a count when ``total`` is not given."""
+    if not 0 < share <= 1:
+        raise ValueError("share must be in (0, 1]")
+    total = facts.count() if total is None else total
+    if total == 0:
+        return []
+    floor = max(1, int(share * total))
+    limit = int(1 / share) + 1
+    counts = facts.where(quoted(on).isNotNull()).groupBy(quoted(on)).agg(F.count(F.lit(1)).alias("__n"))
+    return [r[0] for r in counts.where(F.col("__n") >= floor).select(quoted(on)).limit(limit).collect()]
+
+
+def salted_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: str,
+    hot_keys: list,
+    buckets: int = 16,
+    spread_by: list[str] | None = None,
+) -> DataFrame:
+    """Inner join on ``on`` that spreads each hot key over ``buckets`` join tasks.
+
+    A fact row with a hot key gets a bucket from a hash of ``spread_by`` (columns that tell
+    records apart, such as a message's partition and offset, so copies spread too); the
+    dimension rows of hot keys are repeated once per bucket and all other rows keep bucket 0.
+    Every (fact, dimension) pair still meets exactly once. The dimension grows by the hot keys'
+    rows times the bucket count, a bound the caller sets through ``hot_keys``."""
+    if not hot_keys or buckets <= 1:
+        return join_dimension(fact, dim, on)
+    hot = quoted(on).isin(hot_keys)
+    spread = [quoted(c) for c in (spread_by or fact.columns)]
+    bucket = F.when(hot, F.pmod(F.xxhash64(*spread), F.lit(buckets))).otherwise(F.lit(0))
+    facts = fact.withColumn(_SALT, bucket)
+    every = F.sequence(F.lit(0), F.lit(buckets - 1))
+    dims = dim.withColumn(_SALT, F.explode(F.when(hot, every).otherwise(F.array(F.lit(0)))))
+    return facts.join(dims, [on, _SALT], "inner").drop(_SALT)
+
+
+def enrich_stream(
+    stream: DataFrame,
+    dim: DataFrame,
+    on: str,
+    hot_keys: list | None = None,
+    buckets: int = 16,
+    spread_by: list[str] | None = None,
+) -> DataFrame:
     """Stream-static inner join. It keeps no state: an event whose key has no dimension row is
     dropped for good. The dimension is re-evaluated on every micro-batch, so a table that
-    changes affects later events only."""
+    changes affects later events only.
+
+    Adaptive execution does not run inside streaming queries, so a key holding a large share
+    of the events would put them all in one join task; ``hot_keys`` spreads those keys over
+    ``buckets`` tasks with ``salted_join``."""
+    if hot_keys:
+        return salted_join(stream, dim, on, hot_keys, buckets, spread_by)
     return join_dimension(stream, dim, on)
 
 

@@ -277,8 +277,10 @@ def read_stat_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enriched_result_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The decoded result stream joined to the validated bio, before aggregation."""
     work = new_workspace(spark, "enrich")
-    events = stream.decode_events(read_messages(spark, topic_of(tables_dir, "result_messages", RESULTS_TOPIC)))
-    enriched = stream.enriched_events(events, table(spark, tables_dir, BIO))
+    source = topic_of(tables_dir, "result_messages", RESULTS_TOPIC)
+    hot = stream.hot_athletes(read_messages_batch(spark, source))
+    events = stream.decode_events(read_messages(spark, source), keep=stream.POSITION)
+    enriched = stream.enriched_events(events, table(spark, tables_dir, BIO), hot_keys=hot).drop(*stream.POSITION)
     out = f"{work}/rows"
     drain(enriched, file_sink(out), f"{work}/checkpoint")
     return spark.read.schema(enriched.schema).parquet(out)
@@ -291,9 +293,13 @@ def run_stats_stream(
     work: str,
     rule: str = "strip",
     max_per_trigger: int | None = None,
+    hot_share: float | None = 0.01,
 ) -> tuple[Topic, Table]:
     """Runs the statistics stream over everything on ``source`` and stops; the sinks and the
-    checkpoint live under ``work``, so calling it again with the same folder resumes."""
+    checkpoint live under ``work``, so calling it again with the same folder resumes. Athletes
+    holding at least ``hot_share`` of the messages on the topic at start are spread over
+    several join tasks."""
+    hot = stream.hot_athletes(read_messages_batch(spark, source), hot_share, rule) if hot_share else None
     stats_topic = Topic.files(STATS_TOPIC, f"{work}/stats_topic")
     stats_table = Table.catalog(f"aggregated_athlete_stats_{work.rsplit('-', 1)[-1]}", f"{work}/stats_table")
     query = stream.stream_stats(
@@ -305,6 +311,7 @@ def run_stats_stream(
         rule=rule,
         max_per_trigger=max_per_trigger,
         available_now=True,
+        hot_keys=hot,
     )
     query.awaitTermination()
     return stats_topic, stats_table

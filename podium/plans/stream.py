@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from podium.functions.messages import decode_messages, encode_keyed
 from podium.operators.cleaning import validated
-from podium.operators.stats import enrich_stream, running_means
+from podium.operators.stats import enrich_stream, heavy_keys, running_means
 from podium.sources.tables import Table
 from podium.sources.topics import Topic, read_messages, write_messages
 from podium.spec import EVENT_SCHEMA, STATS_COLUMNS, STATS_SCHEMA, STREAM_STATS, StatsSpec
@@ -48,19 +48,33 @@ def stream_dimension(bio: DataFrame) -> DataFrame:
     return validated(bio, MEASURES)
 
 
-def enriched_events(events: DataFrame, bio: DataFrame, on: str = "athlete_id") -> DataFrame:
+POSITION = ("partition", "offset")
+
+
+def enriched_events(
+    events: DataFrame, bio: DataFrame, on: str = "athlete_id", hot_keys: list | None = None
+) -> DataFrame:
     """Decoded events joined to every validated bio row with their key; ``athlete_id`` first,
-    then the event's fields, then the other bio columns."""
+    then the event's fields, then the other bio columns. Events that carry their message
+    position spread ``hot_keys`` over several join tasks by it."""
     dim = stream_dimension(bio)
     keyed = events.withColumn(on, F.col(on).cast(dim.schema[on].dataType))
-    return enrich_stream(keyed, dim, on)
+    spread = [c for c in POSITION if c in events.columns] or None
+    return enrich_stream(keyed, dim, on, hot_keys=hot_keys, spread_by=spread)
 
 
 def stats_query(
-    events: DataFrame, bio: DataFrame, spec: StatsSpec = STREAM_STATS
+    events: DataFrame, bio: DataFrame, spec: StatsSpec = STREAM_STATS, hot_keys: list | None = None
 ) -> DataFrame:
     """Running means over the enriched event stream, in the statistics column order."""
-    return running_means(enriched_events(events, bio, spec.on), spec).select(*STATS_COLUMNS)
+    return running_means(enriched_events(events, bio, spec.on, hot_keys), spec).select(*STATS_COLUMNS)
+
+
+def hot_athletes(messages: DataFrame, share: float = 0.01, rule: str = "strip") -> list:
+    """Athletes whose events are at least ``share`` of a bounded frame of messages: the keys
+    worth spreading in the streaming join. Counting the messages reads only metadata for a
+    folder topic; decoding and counting per athlete is one partial aggregation."""
+    return heavy_keys(decode_events(messages, rule), "athlete_id", share, total=messages.count())
 
 
 def stats_sinks(stats_topic: Topic, stats_table: Table, batch_id_column: str | None = None) -> Sink:
@@ -78,12 +92,14 @@ def stream_stats(
     rule: str = "strip",
     max_per_trigger: int | None = None,
     available_now: bool = False,
+    hot_keys: list | None = None,
 ) -> StreamingQuery:
     """Starts the statistics stream from the earliest offset, or from ``checkpoint`` when it
     holds one. ``bio`` is the dimension as read from its source; it is re-evaluated each
-    micro-batch."""
-    events = decode_events(read_messages(spark, topic, "earliest", max_per_trigger), rule)
-    return emit_snapshots(stats_query(events, bio, spec), sink, checkpoint, available_now=available_now)
+    micro-batch. ``hot_keys`` (see ``hot_athletes``) are spread over several join tasks."""
+    events = decode_events(read_messages(spark, topic, "earliest", max_per_trigger), rule, keep=POSITION)
+    query = stats_query(events, bio, spec, hot_keys)
+    return emit_snapshots(query, sink, checkpoint, available_now=available_now)
 
 
 def read_stats(

@@ -117,3 +117,22 @@ def test_enrichment_multiplies_repeated_dimension_keys(spark, scratch):
     assert out.count() == 3
     means = out.groupBy("sport").agg(F.avg("height").alias("h")).first().h
     assert math.isnan(means)
+
+
+def test_salted_join_meets_every_pair_once(spark):
+    from podium.operators.stats import heavy_keys, salted_join
+
+    # Made-up facts where key 1 holds most rows, with exact copies, and a repeated dimension key.
+    facts = spark.createDataFrame(
+        [(1, i % 3, i) for i in range(200)] + [(2, 0, 1000), (2, 0, 1000), (None, 0, 1001), (3, 1, 1002)],
+        "k int, g int, pos int",
+    )
+    dim = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (4, "d")], "k int, v string")
+    hot = heavy_keys(facts, "k", 0.1)
+    assert hot == [1]
+    salted = salted_join(facts, dim, "k", hot, buckets=8, spread_by=["pos"])
+    plain = facts.join(dim, "k")
+    assert salted.columns == plain.columns
+    assert same_rows(spark_rows(salted)[1], spark_rows(plain)[1]) is None
+    spread = salted.where("k = 1").select(F.pmod(F.xxhash64("pos"), F.lit(8)).alias("b")).distinct().count()
+    assert spread > 1
