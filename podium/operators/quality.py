@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.operators.cleaning import quoted
@@ -32,3 +32,61 @@ def all_null(df: DataFrame) -> F.Column:
     for name in df.columns:
         condition = condition & quoted(name).isNull()
     return condition
+
+
+def out_of_order(
+    records: DataFrame,
+    within: list[str],
+    position: str,
+    time: str,
+    block: int = 100_000,
+) -> DataFrame:
+    """Records whose ``time`` is earlier than that of a record before them (by ``position``)
+    in the same ``within`` group, with ``latest_before``: the greatest earlier time.
+
+    The running maximum is computed without holding a whole group in one task: positions are
+    cut into blocks of ``block``; a window runs inside each block (at most ``block`` rows when
+    positions are unique), and a second window runs over the per-block maxima, one row per
+    block, to carry the maximum of all earlier blocks."""
+    keys = [quoted(c) for c in within]
+    cut = F.floor(quoted(position) / F.lit(block)).alias("__block")
+    rows = records.select(*keys, quoted(position), quoted(time), cut)
+    inside = Window.partitionBy(*keys, "__block").orderBy(quoted(position)).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("__inside", F.max(quoted(time)).over(inside))
+    blocks = rows.groupBy(*keys, "__block").agg(F.max(quoted(time)).alias("__block_max"))
+    earlier = Window.partitionBy(*keys).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("__earlier", F.max("__block_max").over(earlier)).drop("__block_max")
+    joined = rows.join(blocks, [*within, "__block"], "inner")
+    latest = F.greatest(F.col("__inside"), F.col("__earlier"))
+    return (
+        joined.withColumn("latest_before", latest)
+        .where(quoted(time) < F.col("latest_before"))
+        .select(*[quoted(c) for c in within], quoted(position), quoted(time), "latest_before")
+    )
+
+
+def repeats(records: DataFrame, content: list[str], order: list[str]) -> DataFrame:
+    """Records whose ``content`` columns equal, NULL equal to NULL, those of an earlier record by
+    ``order``; each carries the position of the first such record as ``first_<column>``.
+
+    The first record of each content is found by a partial aggregation (so a heavily repeated
+    message collapses inside the map tasks), then joined back on the content with null-safe
+    equality; adaptive execution splits the join partition of a content with many copies."""
+    first = records.groupBy(*[quoted(c) for c in content]).agg(
+        F.min(F.struct(*[quoted(c) for c in order])).alias("__first"),
+        F.count(F.lit(1)).alias("__copies"),
+    ).where(F.col("__copies") > 1)
+    renamed = first.select(*[quoted(c).alias(f"__c_{c}") for c in content], "__first")
+    cond = None
+    for c in content:
+        eq = quoted(c).eqNullSafe(F.col(f"__c_{c}"))
+        cond = eq if cond is None else cond & eq
+    joined = records.join(renamed, cond, "inner")
+    is_first = None
+    for c in order:
+        eq = quoted(c).eqNullSafe(F.col(f"__first.{c}"))
+        is_first = eq if is_first is None else is_first & eq
+    return joined.where(~is_first).select(
+        *[quoted(c) for c in records.columns],
+        *[F.col(f"__first.{c}").alias(f"first_{c}") for c in order],
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.messages import encode_rows
 from podium.operators.cleaning import coerce_numeric, deduplicate, normalize_strings, rejected, rename_conflicts
-from podium.operators.quality import all_null, repeated_keys, unmatched
+from podium.operators.quality import all_null, out_of_order, repeated_keys, repeats, unmatched
 from podium.operators.stats import join_dimension, means_over_join
 from podium.plans import lake, stream
 from podium.sources.lake import preview, read_layer, write_layer
@@ -205,6 +205,26 @@ def unmatched_stream_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmatched(events.where(F.col("athlete_id").isNotNull()), dim, "athlete_id")
 
 
+def late_result_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result records stamped earlier than a record before them in their topic partition,
+    with the latest earlier time: the records a watermark on record time would treat as late."""
+    messages = _result_messages(spark, tables_dir)
+    return out_of_order(messages, ["topic", "partition"], "offset", "timestamp")
+
+
+def redelivered_result_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result records whose key and value repeat an earlier record's (by record time, then
+    partition and offset): deliveries the stream counts again."""
+    messages = _result_messages(spark, tables_dir).select(
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+        "timestamp",
+        "partition",
+        "offset",
+    )
+    return repeats(messages, ["key", "value"], ["timestamp", "partition", "offset"])
+
+
 def publish_event_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every result published as a keyed JSON message; returns the topic's messages as text."""
     topic = Topic.files(RESULTS_TOPIC, new_workspace(spark, "topic"))

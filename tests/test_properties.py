@@ -98,3 +98,16 @@ def test_fan_out_stops_at_failing_sink(spark):
     # At-least-once: the first sink has the batch, the later ones do not; a retry repeats it.
     assert seen == [("first", 7, 5)]
     assert not batch.is_cached
+
+
+@pytest.mark.parametrize("block", [1, 7, 97, 10**6])
+def test_out_of_order_does_not_depend_on_block_size(spark, data_dir, block):
+    from podium.operators.quality import out_of_order
+    from podium.plans.sql import statement
+    from tests.compare import duckdb_rows
+
+    tables = os.path.join(data_dir, "sf0.01")
+    messages = queries._result_messages(spark, tables)
+    got = out_of_order(messages, ["topic", "partition"], "offset", "timestamp", block=block)
+    _, expected = duckdb_rows(tables, statement("late_result_messages"))
+    assert same_rows(spark_rows(got)[1], expected) is None
