@@ -98,13 +98,20 @@ def malformed_records(records: DataFrame) -> DataFrame:
     """Non-header records whose number of fields differs from their file's header:
     ``file, line_no, fields, expected``.
 
-    Field counts come from a JVM-side expression. The header counts are one row per file and
-    are joined back on the file name; adaptive execution broadcasts them when small and
-    otherwise splits the partition of a file holding a large share of the records."""
-    counted = records.select("file", "line_no", count_fields(F.col("line")).alias("fields"))
-    expected = counted.where(F.col("line_no") == 1).select("file", F.col("fields").alias("expected"))
-    body = counted.where(F.col("line_no") > 1)
-    return body.join(expected, "file", "inner").where(F.col("fields") != F.col("expected"))
+    Field counts come from a JVM-side expression. When every file has the same header, its
+    count is a constant and no shuffle is needed; otherwise the header counts (one row per
+    file) are joined back on the file name, which adaptive execution broadcasts when small and
+    otherwise splits for a file holding a large share of the records."""
+    layouts = header_layouts(records)
+    body = records.where(F.col("line_no") > 1).select("file", "line_no", count_fields(F.col("line")).alias("fields"))
+    if len(layouts) == 1:
+        line = next(iter(layouts))
+        expected = F.lit(len(layouts[line]) if line else 1).cast("int")
+        counted = body.withColumn("expected", expected)
+    else:
+        heads = records.where(F.col("line_no") == 1).select("file", count_fields(F.col("line")).alias("expected"))
+        counted = body.join(heads, "file", "inner")
+    return counted.where(F.col("fields") != F.col("expected"))
 
 
 def read_csv(

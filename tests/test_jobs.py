@@ -136,3 +136,34 @@ def test_salted_join_meets_every_pair_once(spark):
     assert same_rows(spark_rows(salted)[1], spark_rows(plain)[1]) is None
     spread = salted.where("k = 1").select(F.pmod(F.xxhash64("pos"), F.lit(8)).alias("b")).distinct().count()
     assert spread > 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_lake_gold_equals_the_naive_plan(spark, data_dir, folder, scratch):
+    import os
+
+    from podium.operators.cleaning import rename_conflicts
+    from podium.operators.stats import group_means, join_dimension
+    from podium.plans import queries
+
+    tables = os.path.join(data_dir, folder)
+    records = queries.table(spark, tables, "landed_csv")
+    gold = lake.run_lake(spark, records, scratch, show=False)
+    results = lake.silver(lake.bronze_from_records(records, "athlete_event_results"))
+    bio = lake.silver(lake.bronze_from_records(records, "athlete_bio"))
+    naive = group_means(
+        join_dimension(results, rename_conflicts(bio, results, ["athlete_id"], "bio_"), "athlete_id"),
+        ["sport", "medal", "sex", "country_noc"],
+        ["height", "weight"],
+    )
+    assert same_rows(spark_rows(gold, drop=("timestamp",))[1], spark_rows(naive)[1]) is None
+
+
+def test_pinned_stamp_is_reproducible(spark, landed):
+    import datetime as dt
+
+    when = dt.datetime(2024, 7, 26, 8, 0, 0)
+    results = lake.silver(lake.bronze_from_records(landed, "athlete_event_results"))
+    bio = lake.silver(lake.bronze_from_records(landed, "athlete_bio"))
+    gold = lake.gold_stats(results, bio, as_of=when)
+    assert {r.timestamp for r in gold.collect()} == {when}
