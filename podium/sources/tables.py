@@ -69,9 +69,9 @@ def range_predicates(column: str, lower: int, upper: int, partitions: int) -> li
     below, the last everything above, so every row falls in exactly one range."""
     if partitions < 1:
         raise ValueError("partitions must be positive")
-    if partitions == 1 or upper <= lower:
+    partitions = min(partitions, max(upper - lower, 1))
+    if partitions == 1:
         return ["1 = 1"]
-    partitions = min(partitions, upper - lower)
     stride = (upper - lower) // partitions
     bounds = [lower + stride * i for i in range(1, partitions)]
     col = f"`{column}`"
