@@ -31,9 +31,12 @@ def payload_text(col: Column) -> Column:
 
 
 def strip_wrapping(text: Column) -> Column:
-    """Deletes every backslash, then one leading and one trailing double quote."""
-    unescaped = F.regexp_replace(text, r"\\", "")
-    return F.regexp_replace(unescaped, r'^"|"\z', "")
+    """Deletes every backslash, then one leading and one trailing double quote. Literal string
+    operations, not regular expressions: the same result at a fraction of the cost."""
+    unescaped = F.replace(text, F.lit("\\"), F.lit(""))
+    headless = F.when(unescaped.startswith('"'), F.substring(unescaped, 2, 2**31 - 1)).otherwise(unescaped)
+    tailless = F.substring(headless, F.lit(1), F.length(headless) - 1)
+    return F.when(headless.endswith('"'), tailless).otherwise(headless)
 
 
 def unwrap_json_string(text: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from podium.functions.messages import encode_rows
 from podium.operators.cleaning import coerce_numeric, deduplicate, normalize_strings, rejected, rename_conflicts
 from podium.operators.quality import all_null, out_of_order, repeated_keys, repeats, unmatched
-from podium.operators.stats import join_dimension, means_over_join
+from podium.operators.stats import heavy_keys, join_dimension, means_over_join
 from podium.plans import lake, stream
 from podium.sources.lake import preview, read_layer, write_layer
 from podium.sources.landed import malformed_records
@@ -313,13 +313,16 @@ def run_stats_stream(
     work: str,
     rule: str = "strip",
     max_per_trigger: int | None = None,
+    hot_keys: list | None = None,
     hot_share: float | None = 0.01,
 ) -> tuple[Topic, Table]:
     """Runs the statistics stream over everything on ``source`` and stops; the sinks and the
-    checkpoint live under ``work``, so calling it again with the same folder resumes. Athletes
-    holding at least ``hot_share`` of the messages on the topic at start are spread over
-    several join tasks."""
-    hot = stream.hot_athletes(read_messages_batch(spark, source), hot_share, rule) if hot_share else None
+    checkpoint live under ``work``, so calling it again with the same folder resumes.
+    ``hot_keys`` are spread over several join tasks; without them, athletes holding at least
+    ``hot_share`` of the messages on the topic at start are."""
+    hot = hot_keys
+    if hot is None and hot_share:
+        hot = stream.hot_athletes(read_messages_batch(spark, source), hot_share, rule)
     stats_topic = Topic.files(STATS_TOPIC, f"{work}/stats_topic")
     stats_table = Table.catalog(f"aggregated_athlete_stats_{work.rsplit('-', 1)[-1]}", f"{work}/stats_table")
     query = stream.stream_stats(
@@ -363,6 +366,9 @@ def athlete_stats_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     running means sent to both sinks; returns the final snapshot."""
     work = new_workspace(spark, "stream")
     results_topic = Topic.files(RESULTS_TOPIC, f"{work}/results_topic")
-    stream.publish_table(table(spark, tables_dir, RESULTS), results_topic)
-    _, stats_table = run_stats_stream(spark, results_topic, table(spark, tables_dir, BIO), work)
+    facts = table(spark, tables_dir, RESULTS)
+    stream.publish_table(facts, results_topic)
+    # The published facts tell which athletes are heavy; one pruned scan of their key column.
+    hot = heavy_keys(facts, "athlete_id", 0.01)
+    _, stats_table = run_stats_stream(spark, results_topic, table(spark, tables_dir, BIO), work, hot_keys=hot)
     return final_snapshot(spark, stats_table)
