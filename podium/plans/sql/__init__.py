@@ -1,4 +1,4 @@
-"""Reference statements: what a query returns, stated in SQL over the input tables (DuckDB
+"""Result statements: what a query returns, stated in SQL over the input tables (DuckDB
 dialect). Each ``<query>.sql`` file is named for the query it states; statements leave out the
 computation time of stamped results."""
 

@@ -1 +1 @@
-"""Structured Streaming drivers: snapshot emission, fan-out to several sinks, draining."""
+"""Structured Streaming runners: snapshot emission, fan-out to several sinks, draining."""

@@ -1,4 +1,4 @@
-"""Each query with a reference statement beside it returns the same rows as that statement run
+"""Each query with a result statement beside it returns the same rows as that statement run
 in DuckDB over the same tables, at sf0.01 and on the odd tables (nulls, copies, repeated keys).
 The computation time is the one column the statements leave out."""
 

@@ -1,4 +1,4 @@
-"""Queries without a reference statement, each against an exact property of its output."""
+"""Queries without a result statement, each against an exact property of its output."""
 
 from __future__ import annotations
 
