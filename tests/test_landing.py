@@ -89,3 +89,34 @@ def test_records_follow_each_files_header(spark):
     assert same_rows(rows, [(1, 'x, "y"'), (2, None), (3, " padded "), (None, "multi\nline")]) is None
     bad = spark_rows(malformed_records(records))[1]
     assert same_rows(bad, [("t/a.csv", 3, 1, 2), ("t/b.csv", 2, 4, 3)]) is None
+
+
+def _write_files(folder: str, files: dict[str, str]) -> None:
+    os.makedirs(folder, exist_ok=True)
+    for name, content in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(content)
+
+
+def test_read_csv_files_with_quotes_newlines_and_inference(spark, scratch):
+    from podium.sources.landed import read_csv
+
+    folder = scratch.replace("file:", "") + "/csv"
+    # Made-up records: a doubled quote, a quoted newline, an empty field and "" both NULL.
+    _write_files(folder, {"part_0.csv": 'id,text,flag,score\n1,"say ""hi"", ok",True,1.5\n2,"two\nlines",False,\n3,"",true,2\n'})
+    df = read_csv(spark, folder)
+    assert dict(df.dtypes) == {"id": "int", "text": "string", "flag": "boolean", "score": "double"}
+    rows = sorted(tuple(r) for r in df.collect())
+    assert rows == [(1, 'say "hi", ok', True, 1.5), (2, "two\nlines", False, None), (3, None, True, 2.0)]
+
+
+def test_lake_from_csv_files(spark, scratch):
+    from podium.plans import lake
+
+    root = scratch.replace("file:", "")
+    # Made-up bio and results landed as files.
+    _write_files(f"{root}/bio", {"a.csv": "athlete_id,sex,height,weight,country_noc\n1,Male,180,80,USA\n2, male ,190,,USA\n"})
+    _write_files(f"{root}/res", {"a.csv": "result_id,athlete_id,sport,medal,country_noc\n10,1,Judo,Gold,USA\n11,2,JUDO ,gold,USA\n"})
+    gold = lake.run_lake(spark, {"athlete_bio": f"{root}/bio", "athlete_event_results": f"{root}/res"}, f"{root}/lake", show=False)
+    _, rows = spark_rows(gold, drop=("timestamp",))
+    assert same_rows(rows, [("judo", "gold", "male", "usa", 185.0, 80.0)]) is None
