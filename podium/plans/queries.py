@@ -21,7 +21,7 @@ from podium.sources.lake import preview, read_layer, write_layer
 from podium.sources.landed import malformed_records
 from podium.sources.tables import Table, append_table, read_table
 from podium.sources.topics import Topic, as_text, read_messages, read_messages_batch
-from podium.spec import LAKE_STATS, RESULTS_TOPIC, STATS_COLUMNS, STATS_SCHEMA, STATS_TOPIC, StatsSpec
+from podium.spec import RESULTS_TOPIC, STATS_COLUMNS, STATS_SCHEMA, STATS_TOPIC, StatsSpec
 from podium.streaming.sinks import console_sink, drain, fan_out, file_sink
 from podium.workspace import new_workspace
 

@@ -5,16 +5,13 @@ The computation time is the one column the statements leave out."""
 from __future__ import annotations
 
 import os
-from importlib import resources
 
 import pytest
 
 from podium.plans import queries
-from podium.plans.sql import statement_names, statement
+from podium.plans.sql import STAMPED, statement, statement_names
 from tests.compare import duckdb_rows, same_rows, spark_rows
 
-STAMPED = {"gold_avg_stats", "stream_athlete_stats", "stream_athlete_stats_json_decode", "athlete_stats_stream_job"}
-
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", statement_names())
