@@ -268,8 +268,14 @@ def append_stats_to_database(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 
+def _empty_output(spark: SparkSession, schema, path: str) -> None:
+    """Creates an empty Parquet folder, so reading back works when no micro-batch runs."""
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+
+
 def _drain_to_files(spark: SparkSession, stream_df: DataFrame, work: str, rows: int | None = None) -> DataFrame:
     out = f"{work}/rows"
+    _empty_output(spark, stream_df.schema, out)
     drain(stream_df, fan_out(console_sink(rows), file_sink(out)), f"{work}/checkpoint")
     return spark.read.schema(stream_df.schema).parquet(out)
 
@@ -285,6 +291,7 @@ def read_stat_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reads the statistics topic from the start into typed rows, prints them, then stops."""
     work = new_workspace(spark, "drain")
     out = f"{work}/rows"
+    _empty_output(spark, STATS_SCHEMA, out)
     stream.read_stats(
         spark,
         topic_of(tables_dir, "stat_messages", STATS_TOPIC),
@@ -302,6 +309,7 @@ def enriched_result_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = stream.decode_events(read_messages(spark, source), keep=stream.POSITION)
     enriched = stream.enriched_events(events, table(spark, tables_dir, BIO), hot_keys=hot).drop(*stream.POSITION)
     out = f"{work}/rows"
+    _empty_output(spark, enriched.schema, out)
     drain(enriched, file_sink(out), f"{work}/checkpoint")
     return spark.read.schema(enriched.schema).parquet(out)
 
@@ -325,6 +333,8 @@ def run_stats_stream(
         hot = stream.hot_athletes(read_messages_batch(spark, source), hot_share, rule)
     stats_topic = Topic.files(STATS_TOPIC, f"{work}/stats_topic")
     stats_table = Table.catalog(f"aggregated_athlete_stats_{work.rsplit('-', 1)[-1]}", f"{work}/stats_table")
+    if not spark.catalog.tableExists(stats_table.name):
+        append_table(spark.createDataFrame([], STATS_SCHEMA), stats_table)
     query = stream.stream_stats(
         spark,
         source,

@@ -54,3 +54,14 @@ def test_database_holds_every_gold_row_twice(spark, tables):
     _, once = spark_rows(appended.dropDuplicates(), drop=("timestamp",))
     _, gold = spark_rows(queries._gold(spark, tables), drop=("timestamp",))
     assert same_rows(once, gold) is None
+
+
+def test_streams_over_an_empty_topic_return_no_rows(spark, data_dir, scratch):
+    from podium.plans.queries import final_snapshot, run_stats_stream
+    from podium.sources.topics import Topic
+
+    topic = Topic.files("athlete_event_results", f"{scratch}/empty_topic")
+    spark.createDataFrame([], "key binary, value binary").write.parquet(topic.path)
+    bio = queries.table(spark, os.path.join(data_dir, "sf0.001"), "athlete_bio")
+    _, stats_table = run_stats_stream(spark, topic, bio, scratch)
+    assert final_snapshot(spark, stats_table).count() == 0
