@@ -23,7 +23,7 @@ from podium.sources.tables import Table, append_table, read_table
 from podium.sources.topics import Topic, as_text, read_messages, read_messages_batch
 from podium.spec import RESULTS_TOPIC, STATS_COLUMNS, STATS_SCHEMA, STATS_TOPIC, StatsSpec
 from podium.streaming.sinks import console_sink, drain, fan_out, file_sink
-from podium.workspace import new_workspace
+from podium.workspace import new_workspace, table_name
 
 BIO = "athlete_bio"
 RESULTS = "athlete_event_results"
@@ -259,7 +259,7 @@ def append_stats_to_database(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_workspace(spark, "database")
     write_layer(_gold(spark, tables_dir), work, "gold", lake.GOLD_TABLE)
     gold = read_layer(spark, work, "gold", lake.GOLD_TABLE)
-    target = Table.catalog(f"aggregated_athlete_stats_{work.rsplit('-', 1)[-1]}", f"{work}/table")
+    target = Table.catalog(table_name("aggregated_athlete_stats", work), f"{work}/table")
     append_table(gold, target)
     append_table(gold, target)
     return read_table(spark, target)
@@ -332,7 +332,7 @@ def run_stats_stream(
     if hot is None and hot_share:
         hot = stream.hot_athletes(read_messages_batch(spark, source), hot_share, rule)
     stats_topic = Topic.files(STATS_TOPIC, f"{work}/stats_topic")
-    stats_table = Table.catalog(f"aggregated_athlete_stats_{work.rsplit('-', 1)[-1]}", f"{work}/stats_table")
+    stats_table = Table.catalog(table_name("aggregated_athlete_stats", work), f"{work}/stats_table")
     if not spark.catalog.tableExists(stats_table.name):
         append_table(spark.createDataFrame([], STATS_SCHEMA), stats_table)
     query = stream.stream_stats(

@@ -8,6 +8,7 @@ folder is not visible to other executors.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -33,3 +34,9 @@ def scratch_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one run of a job."""
     return f"{scratch_root(spark)}/podium/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def table_name(prefix: str, folder: str) -> str:
+    """A catalog table name that belongs to one work folder: the same folder always gives the
+    same name, so a resumed job finds its table again."""
+    return f"{prefix}_{hashlib.sha1(folder.encode('utf-8')).hexdigest()[:16]}"

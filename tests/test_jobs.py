@@ -167,3 +167,23 @@ def test_pinned_stamp_is_reproducible(spark, landed):
     bio = lake.silver(lake.bronze_from_records(landed, "athlete_bio"))
     gold = lake.gold_stats(results, bio, as_of=when)
     assert {r.timestamp for r in gold.collect()} == {when}
+
+
+def test_final_snapshot_does_not_depend_on_batch_boundaries(spark, landed, scratch):
+    from podium.sources.tables import read_table
+
+    bio = lake.bronze_from_records(landed, "athlete_bio")
+    results = lake.bronze_from_records(landed, "athlete_event_results")
+    topic = Topic.files("athlete_event_results", f"{scratch}/topic")
+    # Three files, published one after another; each trigger takes one file. The last file's
+    # events match no validated athlete, yet its snapshot still repeats every group.
+    for ids in ([10], [13, 14], [12, 15, 16]):
+        stream.publish_table(results.where(F.col("result_id").isin(ids)).coalesce(1), topic)
+    _, capped = run_stats_stream(spark, topic, bio, f"{scratch}/capped", max_per_trigger=1)
+    _, whole = run_stats_stream(spark, topic, bio, f"{scratch}/whole")
+    assert read_table(spark, capped).select("timestamp").distinct().count() == 3
+    assert read_table(spark, whole).select("timestamp").distinct().count() == 1
+    _, a = spark_rows(final_snapshot(spark, capped), drop=("timestamp",))
+    _, b = spark_rows(final_snapshot(spark, whole), drop=("timestamp",))
+    assert same_rows(a, b) is None
+    assert same_rows(a, EXPECTED_STREAM) is None
