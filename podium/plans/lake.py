@@ -11,7 +11,8 @@ Each hop replaces its tables, so rerunning the lake leaves the same rows in ever
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,20 @@ TABLES = ("athlete_bio", "athlete_event_results")
 GOLD_TABLE = "avg_stats"
 
 
+def for_each_table(tables: Iterable[str], write: Callable[[str], None]) -> None:
+    """Runs one write per table, submitted together so Spark schedules their tasks side by side;
+    waits for all and re-raises the first failure, so the hop fails as a whole."""
+    tables = list(tables)
+    if len(tables) <= 1:
+        for table in tables:
+            write(table)
+        return
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = [pool.submit(write, table) for table in tables]
+    for future in futures:
+        future.result()
+
+
 def bronze_from_records(records: DataFrame, table: str) -> DataFrame:
     """The bronze form of one table from landed CSV records ``(file, line_no, line)``."""
     return parse_records(table_records(records, table), BRONZE_COLUMNS[table], BRONZE_TYPES[table])
@@ -42,14 +57,18 @@ def landing_to_bronze(
 
     ``landing`` is either a frame of CSV records or a mapping from table name to CSV paths;
     files are read with column types inferred from the data."""
-    out = {}
-    for table in tables:
+    tables = list(tables)
+
+    def land(table: str) -> None:
         if isinstance(landing, DataFrame):
             df = bronze_from_records(landing, table)
         else:
             df = read_csv(spark, landing[table], infer_types=True, **dict(csv_options or {}))
         write_layer(df, root, "bronze", table)
-        out[table] = read_layer(spark, root, "bronze", table)
+
+    for_each_table(tables, land)
+    out = {table: read_layer(spark, root, "bronze", table) for table in tables}
+    for table in tables:
         preview(out[table], show=show)
     return out
 
@@ -63,10 +82,10 @@ def bronze_to_silver(
     spark: SparkSession, root: str, tables: Iterable[str] = TABLES, show: bool = True
 ) -> dict[str, DataFrame]:
     """Normalises and deduplicates each bronze table into silver, re-reads and previews it."""
-    out = {}
+    tables = list(tables)
+    for_each_table(tables, lambda t: write_layer(silver(read_layer(spark, root, "bronze", t)), root, "silver", t))
+    out = {table: read_layer(spark, root, "silver", table) for table in tables}
     for table in tables:
-        write_layer(silver(read_layer(spark, root, "bronze", table)), root, "silver", table)
-        out[table] = read_layer(spark, root, "silver", table)
         preview(out[table], show=show)
     return out
 
