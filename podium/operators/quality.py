@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from podium.functions.measures import parse_measure
 from podium.operators.cleaning import quoted
 
 
@@ -90,3 +91,27 @@ def repeats(records: DataFrame, content: list[str], order: list[str]) -> DataFra
         *[quoted(c) for c in records.columns],
         *[F.col(f"__first.{c}").alias(f"first_{c}") for c in order],
     )
+
+
+def parse_outcomes(df: DataFrame, measures: list[str]) -> DataFrame:
+    """How the text of each measure parses: ``measure, outcome, rows`` with outcome one of
+    ``number``, ``nan``, ``infinite``, ``empty`` (blank text), ``missing`` (NULL) and
+    ``unparseable``. The measures are unpivoted into one column and counted with a partial
+    aggregation."""
+    text = F.col("__text")
+    value = parse_measure(text)
+    outcome = (
+        F.when(text.isNull(), F.lit("missing"))
+        .when(F.trim(text) == "", F.lit("empty"))
+        .when(value.isNull(), F.lit("unparseable"))
+        .when(F.isnan(value), F.lit("nan"))
+        .when(F.abs(value) == F.lit(float("inf")), F.lit("infinite"))
+        .otherwise(F.lit("number"))
+    )
+    pairs = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), quoted(m).cast("string").alias("__text")) for m in measures]))
+    return (
+        df.select(pairs.alias("__m"))
+        .select("__m.measure", F.col("__m.__text").alias("__text"))
+        .groupBy("measure", outcome.alias("outcome"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.messages import encode_rows
 from podium.operators.cleaning import coerce_numeric, deduplicate, normalize_strings, rejected, rename_conflicts
-from podium.operators.quality import all_null, out_of_order, repeated_keys, repeats, unmatched
+from podium.operators.quality import all_null, out_of_order, parse_outcomes, repeated_keys, repeats, unmatched
 from podium.operators.stats import heavy_keys, join_dimension, means_over_join
 from podium.plans import lake, stream
 from podium.sources.lake import preview, read_layer, write_layer
@@ -168,6 +168,12 @@ def rejected_athlete_bio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_layer(spark, root, "quarantine", BIO)
 
 
+def measure_parse_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the bio's height and weight text parses, counted per outcome: what the validated
+    dimension keeps and why it drops the rest."""
+    return parse_outcomes(table(spark, tables_dir, BIO), list(MEASURES))
+
+
 # ---------------------------------------------------------------- messages
 
 
