@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.csv_records import CSV_OPTIONS, count_fields, split_record
+from podium.operators.stats import join_small
 
 # More distinct header layouts than this in one landing is treated as a broken landing.
 MAX_HEADER_LAYOUTS = 64
@@ -78,12 +79,11 @@ def parse_records(
         parsed = body.select(fields.alias("_fields"))
     else:
         # Files disagree on the header: tag each record with its file's layout. The tag table
-        # has one row per file; the planner broadcasts it when small and otherwise uses a
-        # sort-merge join whose hot files adaptive execution splits.
+        # has one row per file and is broadcast when its size allows.
         headers = list(layouts.items())
         header_of = F.create_map(*[x for i, (line, _) in enumerate(headers) for x in (F.lit(line), F.lit(i))])
         heads = records.where(F.col("line_no") == 1).select("file", header_of[F.col("line")].alias("_layout"))
-        parsed = body.join(heads, "file", "left").select(fields.alias("_fields"), "_layout")
+        parsed = join_small(body, heads, "file", "left").select(fields.alias("_fields"), "_layout")
         picked = {}
         for c in columns:
             expr = None
@@ -100,8 +100,8 @@ def malformed_records(records: DataFrame) -> DataFrame:
 
     Field counts come from a JVM-side expression. When every file has the same header, its
     count is a constant and no shuffle is needed; otherwise the header counts (one row per
-    file) are joined back on the file name, which adaptive execution broadcasts when small and
-    otherwise splits for a file holding a large share of the records."""
+    file) are broadcast to the records when their size allows, so a file holding a large share
+    of the records is never gathered into one task."""
     layouts = header_layouts(records)
     body = records.where(F.col("line_no") > 1).select("file", "line_no", count_fields(F.col("line")).alias("fields"))
     if len(layouts) == 1:
@@ -110,7 +110,7 @@ def malformed_records(records: DataFrame) -> DataFrame:
         counted = body.withColumn("expected", expected)
     else:
         heads = records.where(F.col("line_no") == 1).select("file", count_fields(F.col("line")).alias("expected"))
-        counted = body.join(heads, "file", "inner")
+        counted = join_small(body, heads, "file", "inner")
     return counted.where(F.col("fields") != F.col("expected"))
 
 
