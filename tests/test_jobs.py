@@ -187,3 +187,35 @@ def test_final_snapshot_does_not_depend_on_batch_boundaries(spark, landed, scrat
     _, b = spark_rows(final_snapshot(spark, whole), drop=("timestamp",))
     assert same_rows(a, b) is None
     assert same_rows(a, EXPECTED_STREAM) is None
+
+
+def test_restart_after_a_failed_sink_redelivers_the_batch(spark, landed, scratch):
+    from podium.plans.stream import stream_stats
+    from podium.sources.tables import Table, read_table
+    from podium.sources.topics import read_messages_batch
+    from podium.streaming.sinks import fan_out, table_sink, topic_sink
+
+    bio = lake.bronze_from_records(landed, "athlete_bio")
+    results = lake.bronze_from_records(landed, "athlete_event_results")
+    source = Topic.files("athlete_event_results", f"{scratch}/topic")
+    stream.publish_table(results, source)
+    stats_topic = Topic.files("aggregated_athlete_stats", f"{scratch}/stats_topic")
+    stats_table = Table.catalog("restart_after_failure_" + scratch.rsplit("-", 1)[-1], f"{scratch}/stats_table")
+    healthy = table_sink(stats_table)
+
+    def broken(batch, batch_id):
+        raise RuntimeError("database unavailable")
+
+    checkpoint = f"{scratch}/checkpoint"
+    failing = stream_stats(spark, source, bio, fan_out(topic_sink(stats_topic), broken), checkpoint, available_now=True)
+    with pytest.raises(Exception):
+        failing.awaitTermination()
+    assert not spark.catalog.tableExists(stats_table.name)
+
+    retry = stream_stats(spark, source, bio, fan_out(topic_sink(stats_topic), healthy), checkpoint, available_now=True)
+    retry.awaitTermination()
+    _, rows = spark_rows(final_snapshot(spark, stats_table), drop=("timestamp",))
+    assert same_rows(rows, EXPECTED_STREAM) is None
+    # At least once: the topic received the failed batch and its retry.
+    assert read_messages_batch(spark, stats_topic).count() == 2 * len(EXPECTED_STREAM)
+    assert read_table(spark, stats_table).count() == len(EXPECTED_STREAM)
