@@ -2,8 +2,9 @@
 
 A *sink* here is a callable ``(batch_df, batch_id) -> None`` used with ``foreachBatch``.
 Delivery is at least once: when a micro-batch is retried after a failure between two sink
-writes, the first sink may see it twice, so snapshots can carry ``batch_id`` for readers to
-drop repeats.
+writes, the first sink sees it twice. The retry reuses the batch's recorded time, so the repeated
+rows are identical to the first delivery and a reader drops them with a plain distinct (or by
+``batch_id`` where a sink records it).
 """
 
 from __future__ import annotations

@@ -216,6 +216,9 @@ def test_restart_after_a_failed_sink_redelivers_the_batch(spark, landed, scratch
     retry.awaitTermination()
     _, rows = spark_rows(final_snapshot(spark, stats_table), drop=("timestamp",))
     assert same_rows(rows, EXPECTED_STREAM) is None
-    # At least once: the topic received the failed batch and its retry.
-    assert read_messages_batch(spark, stats_topic).count() == 2 * len(EXPECTED_STREAM)
+    # At least once: the topic received the failed batch and its retry. The retry reuses the
+    # batch's recorded time, so the copies are identical and a distinct drops them.
+    delivered = read_messages_batch(spark, stats_topic).select("value")
+    assert delivered.count() == 2 * len(EXPECTED_STREAM)
+    assert delivered.distinct().count() == len(EXPECTED_STREAM)
     assert read_table(spark, stats_table).count() == len(EXPECTED_STREAM)
