@@ -24,7 +24,7 @@ from pyspark.sql import SparkSession
 from podium.plans import lake, stream
 from podium.sources.tables import Table
 from podium.sources.topics import Topic
-from podium.spec import RESULTS_TOPIC, STATS_TABLE, STATS_TOPIC
+from podium.spec import RESULTS_TOPIC, STATS_TABLE, STATS_TOPIC, STREAM_STATS
 from podium.streaming.sinks import console_sink
 
 
@@ -72,7 +72,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--rule", choices=["strip", "json"], default="strip")
     p.add_argument("--max-per-trigger", type=int)
-    p.add_argument("--hot-athlete", action="append", type=int, help="athlete id to spread over join tasks")
+    p.add_argument(
+        "--hot-athlete", action="append", type=int,
+        help="athlete id to spread over join tasks; without any, a dimension small enough is broadcast",
+    )
     p.add_argument("--available-now", action="store_true", help="process what is on the topic, then stop")
 
     p = jobs.add_parser("read-stats", help="print every statistics record on the topic, then stop")
@@ -101,6 +104,8 @@ def main(argv: list[str] | None = None) -> None:
             bio = spark.read.parquet(args.bio)
             table = Table.catalog(args.stats_table, args.stats_table_path)
         sink = stream.stats_sinks(_topic(args, STATS_TOPIC, args.stats_topic_dir), table)
+        needed = [STREAM_STATS.on, *STREAM_STATS.dim_keys, *STREAM_STATS.measures]
+        small = not args.hot_athlete and stream.dimension_fits_broadcast(bio, needed)
         query = stream.stream_stats(
             spark,
             _topic(args, RESULTS_TOPIC, args.topic_dir),
@@ -110,6 +115,7 @@ def main(argv: list[str] | None = None) -> None:
             rule=args.rule,
             max_per_trigger=args.max_per_trigger,
             hot_keys=args.hot_athlete,
+            broadcast_dim=small,
             available_now=args.available_now,
         )
         query.awaitTermination()

@@ -68,6 +68,24 @@ def salted_join(
     return facts.join(dims, [on, _SALT], "inner").drop(_SALT)
 
 
+def frame_bytes(df: DataFrame) -> int:
+    """The size of a frame's data: the bytes of its text and binary values plus eight per other
+    value. One aggregation pass; used to decide whether a side may be broadcast."""
+    parts = []
+    for f in df.schema.fields:
+        col = quoted(f.name)
+        if f.dataType.typeName() in ("string", "binary"):
+            parts.append(F.coalesce(F.sum(F.octet_length(col)), F.lit(0)))
+        else:
+            parts.append(F.count(F.lit(1)) * F.lit(8))
+    if not parts:
+        return 0
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    return int(df.agg(total.alias("bytes")).first().bytes or 0)
+
+
 def join_small(
     big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner", max_rows: int = 1_000_000
 ) -> DataFrame:
@@ -86,6 +104,7 @@ def enrich_stream(
     hot_keys: list | None = None,
     buckets: int = 16,
     spread_by: list[str] | None = None,
+    broadcast_dim: bool = False,
 ) -> DataFrame:
     """Stream-static inner join. It keeps no state: an event whose key has no dimension row is
     dropped for good. The dimension is re-evaluated on every micro-batch, so a table that
@@ -93,7 +112,10 @@ def enrich_stream(
 
     Adaptive execution does not run inside streaming queries, so a key holding a large share
     of the events would put them all in one join task; ``hot_keys`` spreads those keys over
-    ``buckets`` tasks with ``salted_join``."""
+    ``buckets`` tasks with ``salted_join``. ``broadcast_dim`` ships the dimension to every task
+    instead, for a dimension whose size the caller has checked; events then never shuffle."""
+    if broadcast_dim:
+        return stream.join(F.broadcast(dim), on=on, how="inner")
     if hot_keys:
         return salted_join(stream, dim, on, hot_keys, buckets, spread_by)
     return join_dimension(stream, dim, on)

@@ -21,7 +21,7 @@ from podium.sources.lake import preview, read_layer, write_layer
 from podium.sources.landed import malformed_records
 from podium.sources.tables import Table, append_table, read_table
 from podium.sources.topics import Topic, as_text, read_messages, read_messages_batch
-from podium.spec import RESULTS_TOPIC, STATS_COLUMNS, STATS_SCHEMA, STATS_TOPIC, StatsSpec
+from podium.spec import RESULTS_TOPIC, STATS_COLUMNS, STATS_SCHEMA, STATS_TOPIC, STREAM_STATS, StatsSpec
 from podium.streaming.sinks import console_sink, drain, fan_out, file_sink
 from podium.workspace import new_workspace, table_name
 
@@ -311,9 +311,11 @@ def enriched_result_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The decoded result stream joined to the validated bio, before aggregation."""
     work = new_workspace(spark, "enrich")
     source = topic_of(tables_dir, "result_messages", RESULTS_TOPIC)
-    hot = stream.hot_athletes(read_messages_batch(spark, source))
+    bio = table(spark, tables_dir, BIO)
+    small = stream.dimension_fits_broadcast(bio)
+    hot = None if small else stream.hot_athletes(read_messages_batch(spark, source))
     events = stream.decode_events(read_messages(spark, source), keep=stream.POSITION)
-    enriched = stream.enriched_events(events, table(spark, tables_dir, BIO), hot_keys=hot).drop(*stream.POSITION)
+    enriched = stream.enriched_events(events, bio, hot_keys=hot, broadcast_dim=small).drop(*stream.POSITION)
     out = f"{work}/rows"
     _empty_output(spark, enriched.schema, out)
     drain(enriched, file_sink(out), f"{work}/checkpoint")
@@ -332,10 +334,13 @@ def run_stats_stream(
 ) -> tuple[Topic, Table]:
     """Runs the statistics stream over everything on ``source`` and stops; the sinks and the
     checkpoint live under ``work``, so calling it again with the same folder resumes.
-    ``hot_keys`` are spread over several join tasks; without them, athletes holding at least
-    ``hot_share`` of the messages on the topic at start are."""
+    A validated dimension small enough (measured over the join's columns) is broadcast;
+    otherwise ``hot_keys`` are spread over several join tasks, or without them the athletes
+    holding at least ``hot_share`` of the messages on the topic at start."""
+    needed = [STREAM_STATS.on, *STREAM_STATS.dim_keys, *STREAM_STATS.measures]
+    broadcast_dim = stream.dimension_fits_broadcast(bio, needed)
     hot = hot_keys
-    if hot is None and hot_share:
+    if not broadcast_dim and hot is None and hot_share:
         hot = stream.hot_athletes(read_messages_batch(spark, source), hot_share, rule)
     stats_topic = Topic.files(STATS_TOPIC, f"{work}/stats_topic")
     stats_table = Table.catalog(table_name("aggregated_athlete_stats", work), f"{work}/stats_table")
@@ -350,7 +355,8 @@ def run_stats_stream(
         rule=rule,
         max_per_trigger=max_per_trigger,
         available_now=True,
-        hot_keys=hot,
+        hot_keys=None if broadcast_dim else hot,
+        broadcast_dim=broadcast_dim,
     )
     query.awaitTermination()
     return stats_topic, stats_table

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from podium.functions.messages import decode_messages, encode_keyed
 from podium.operators.cleaning import validated
-from podium.operators.stats import enrich_stream, heavy_keys, running_means
+from podium.operators.stats import enrich_stream, frame_bytes, heavy_keys, running_means
 from podium.sources.tables import Table
 from podium.sources.topics import Topic, read_messages, write_messages
 from podium.spec import EVENT_SCHEMA, STATS_COLUMNS, STATS_SCHEMA, STREAM_STATS, StatsSpec
@@ -51,23 +51,47 @@ def stream_dimension(bio: DataFrame) -> DataFrame:
 POSITION = ("partition", "offset")
 
 
+# Largest dimension, in bytes of the columns a join needs, that is shipped to every task.
+BROADCAST_LIMIT = 256 * 1024 * 1024
+
+
 def enriched_events(
-    events: DataFrame, bio: DataFrame, on: str = "athlete_id", hot_keys: list | None = None
+    events: DataFrame,
+    bio: DataFrame,
+    on: str = "athlete_id",
+    hot_keys: list | None = None,
+    broadcast_dim: bool = False,
 ) -> DataFrame:
     """Decoded events joined to every validated bio row with their key; ``athlete_id`` first,
     then the event's fields, then the other bio columns. Events that carry their message
-    position spread ``hot_keys`` over several join tasks by it."""
+    position spread ``hot_keys`` over several join tasks by it; ``broadcast_dim`` ships the
+    dimension to every task instead."""
     dim = stream_dimension(bio)
     keyed = events.withColumn(on, F.col(on).cast(dim.schema[on].dataType))
     spread = [c for c in POSITION if c in events.columns] or None
-    return enrich_stream(keyed, dim, on, hot_keys=hot_keys, spread_by=spread)
+    return enrich_stream(keyed, dim, on, hot_keys=hot_keys, spread_by=spread, broadcast_dim=broadcast_dim)
 
 
 def stats_query(
-    events: DataFrame, bio: DataFrame, spec: StatsSpec = STREAM_STATS, hot_keys: list | None = None
+    events: DataFrame,
+    bio: DataFrame,
+    spec: StatsSpec = STREAM_STATS,
+    hot_keys: list | None = None,
+    broadcast_dim: bool = False,
 ) -> DataFrame:
     """Running means over the enriched event stream, in the statistics column order."""
-    return running_means(enriched_events(events, bio, spec.on, hot_keys), spec).select(*STATS_COLUMNS)
+    enriched = enriched_events(events, bio, spec.on, hot_keys, broadcast_dim)
+    return running_means(enriched, spec).select(*STATS_COLUMNS)
+
+
+def dimension_fits_broadcast(bio: DataFrame, columns: list[str] | None = None, limit: int = BROADCAST_LIMIT) -> bool:
+    """Whether the validated dimension, over ``columns`` (all when None), is at most ``limit``
+    bytes, measured with one aggregation over it. Checked when a stream starts; a dimension
+    that grows later is measured again at the next start."""
+    dim = stream_dimension(bio)
+    if columns is not None:
+        dim = dim.select(*columns)
+    return frame_bytes(dim) <= limit
 
 
 def hot_athletes(messages: DataFrame, share: float = 0.01, rule: str = "strip") -> list:
@@ -93,12 +117,14 @@ def stream_stats(
     max_per_trigger: int | None = None,
     available_now: bool = False,
     hot_keys: list | None = None,
+    broadcast_dim: bool = False,
 ) -> StreamingQuery:
     """Starts the statistics stream from the earliest offset, or from ``checkpoint`` when it
     holds one. ``bio`` is the dimension as read from its source; it is re-evaluated each
-    micro-batch. ``hot_keys`` (see ``hot_athletes``) are spread over several join tasks."""
+    micro-batch. ``broadcast_dim`` ships it to every task (see ``dimension_fits_broadcast``);
+    otherwise ``hot_keys`` (see ``hot_athletes``) are spread over several join tasks."""
     events = decode_events(read_messages(spark, topic, "earliest", max_per_trigger), rule, keep=POSITION)
-    query = stats_query(events, bio, spec, hot_keys)
+    query = stats_query(events, bio, spec, hot_keys, broadcast_dim)
     return emit_snapshots(query, sink, checkpoint, available_now=available_now)
 
 

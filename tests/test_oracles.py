@@ -25,3 +25,32 @@ def test_query_matches_statement(spark, data_dir, folder, name):
     assert same_rows(actual, expected) is None, same_rows(actual, expected)
     if name in STAMPED:
         assert df.select("timestamp").distinct().count() == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_salted_stream_join_matches_statement(spark, data_dir, folder, scratch):
+    """The shuffle path of the streaming join, heavy athletes spread over buckets, gives the
+    same final snapshot as the broadcast path."""
+    from podium.plans import stream
+    from podium.sources.tables import Table
+    from podium.sources.topics import Topic, read_messages_batch
+
+    tables = os.path.join(data_dir, folder)
+    source = queries.topic_of(tables, "result_messages", "athlete_event_results")
+    hot = stream.hot_athletes(read_messages_batch(spark, source))
+    assert hot
+    stats_table = Table.catalog("salted_" + scratch.rsplit("-", 1)[-1], f"{scratch}/table")
+    sink = stream.stats_sinks(Topic.files("s", f"{scratch}/topic"), stats_table)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        query = stream.stream_stats(
+            spark, source, queries.table(spark, tables, "athlete_bio"), sink, f"{scratch}/ck",
+            available_now=True, hot_keys=hot,
+        )
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    _, actual = spark_rows(queries.final_snapshot(spark, stats_table), drop=("timestamp",))
+    _, expected = duckdb_rows(tables, statement("stream_athlete_stats"))
+    assert same_rows(actual, expected) is None
