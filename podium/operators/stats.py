@@ -90,9 +90,9 @@ def join_small(
     big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner", max_rows: int = 1_000_000
 ) -> DataFrame:
     """Joins a side expected to be small: it is counted first and broadcast only when it holds
-    at most ``max_rows`` rows; a larger one is joined by a shuffle, whose skewed partitions
-    adaptive execution splits. Either way every row of ``big`` stays in its own task when the
-    small side is broadcast, however its keys are distributed."""
+    at most ``max_rows`` rows, so ``big`` is not shuffled and a key holding many of its rows
+    stays spread over the scan tasks. A larger side is joined by a shuffle, whose skewed
+    partitions adaptive execution splits."""
     side = F.broadcast(small) if small.count() <= max_rows else small
     return big.join(side, on, how)
 
