@@ -111,3 +111,36 @@ def test_out_of_order_does_not_depend_on_block_size(spark, data_dir, block):
     got = out_of_order(messages, ["topic", "partition"], "offset", "timestamp", block=block)
     _, expected = duckdb_rows(tables, statement("late_result_messages"))
     assert same_rows(spark_rows(got)[1], expected) is None
+
+
+# Text made up for the test: quotes, backslashes, control characters, non-ASCII, surrogates excluded.
+event_text = st.one_of(
+    st.none(),
+    st.text(alphabet=st.characters(blacklist_categories=("Cs",), max_codepoint=0x2FFF), max_size=12),
+)
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    events=st.lists(
+        st.tuples(st.integers(0, 10**6), st.one_of(st.none(), st.integers(-(2**31), 2**31 - 1)), event_text, event_text),
+        min_size=1,
+        max_size=8,
+    )
+)
+def test_decoding_inverts_encoding(spark, events):
+    from podium.functions.messages import encode_keyed
+    from podium.plans.stream import decode_events
+
+    df = spark.createDataFrame(events, "result_id bigint, athlete_id bigint, sport string, medal string")
+    messages = encode_keyed(df, "result_id", ["athlete_id", "sport", "medal"])
+    back = decode_events(messages, rule="json").collect()
+    assert [tuple(r) for r in back] == [(a, s, m) for _, a, s, m in events]
+    # The strip rule deletes every backslash, so it gives the text back exactly when nothing in it
+    # needed a JSON escape: no quote, backslash or control character.
+    def plain_text(x):
+        return x is None or not any(c in '"\\' or ord(c) < 0x20 for c in x)
+
+    plain = [(a, s, m) for _, a, s, m in events if plain_text(s) and plain_text(m)]
+    stripped = decode_events(messages.where(~F.col("value").contains("\\")), rule="strip").collect()
+    assert sorted(map(tuple, stripped), key=repr) == sorted(plain, key=repr)
