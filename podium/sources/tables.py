@@ -81,13 +81,39 @@ def range_predicates(column: str, lower: int, upper: int, partitions: int) -> li
     return preds
 
 
+def key_bounds(spark: SparkSession, table: Table, column: str) -> tuple[int, int]:
+    """The smallest and largest non-NULL value of ``column``: one aggregate, which a database
+    computes itself (the query is sent as a subquery) and Spark computes from the key column
+    alone for a catalog table."""
+    col = f"`{column}`"
+    if table.url:
+        query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table.name}) bounds"
+        row = spark.read.jdbc(table.url, query, properties=table.properties).first()
+    else:
+        row = read_table(spark, table).selectExpr(f"min({col}) AS lo", f"max({col}) AS hi").first()
+    if row is None or row.lo is None:
+        return 0, 0
+    return int(row.lo), int(row.hi)
+
+
 def read_by_ranges(
-    spark: SparkSession, table: Table, column: str, lower: int, upper: int, partitions: int
+    spark: SparkSession,
+    table: Table,
+    column: str,
+    lower: int | None = None,
+    upper: int | None = None,
+    partitions: int = 10,
 ) -> DataFrame:
     """Reads a table as parallel key ranges of ``column`` without losing or repeating a row.
 
-    JDBC tables use Spark's partitioned JDBC scan, one query per range. A catalog table is
-    read once per range predicate, each pushed down to the Parquet scan."""
+    Without bounds, the key's own minimum and maximum are used, so the ranges split the rows
+    evenly when keys are spread evenly. JDBC tables use Spark's partitioned JDBC scan, one
+    query per range. A catalog table is read once per range predicate, each pushed down to the
+    Parquet scan."""
+    if lower is None or upper is None:
+        lo, hi = key_bounds(spark, table, column)
+        lower = lo if lower is None else lower
+        upper = hi + 1 if upper is None else upper
     if table.url:
         return spark.read.jdbc(
             table.url,

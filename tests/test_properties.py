@@ -144,3 +144,21 @@ def test_decoding_inverts_encoding(spark, events):
     plain = [(a, s, m) for _, a, s, m in events if plain_text(s) and plain_text(m)]
     stripped = decode_events(messages.where(~F.col("value").contains("\\")), rule="strip").collect()
     assert sorted(map(tuple, stripped), key=repr) == sorted(plain, key=repr)
+
+
+def test_ranges_without_bounds_use_the_key_span(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from podium.sources.tables import Table, overwrite_table, read_by_ranges
+
+    bio = queries.table(spark, os.path.join(data_dir, "sf0.01"), "athlete_bio")
+    stored = Table.catalog("ranges_" + scratch.rsplit("-", 1)[-1], f"{scratch}/bio")
+    overwrite_table(bio, stored)
+    ranged = read_by_ranges(spark, stored, "athlete_id", partitions=10)
+    assert same_rows(spark_rows(ranged)[1], spark_rows(bio)[1]) is None
+    # With the key's own span, no range holds most of the rows.
+    from podium.sources.tables import key_bounds, range_predicates
+
+    lo, hi = key_bounds(spark, stored, "athlete_id")
+    sizes = [bio.where(p).count() for p in range_predicates("athlete_id", lo, hi + 1, 10)]
+    assert sum(sizes) == bio.count() and max(sizes) < bio.count() / 2
