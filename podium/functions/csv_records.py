@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 # Spark's CSV parser with the doubled-quote escape that RFC 4180 uses.
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-# A quoted field: an opening quote, then text in which quotes only come doubled, then the close.
-_QUOTED_FIELD = r'"[^"]*(?:""[^"]*)*"'
+# A quoted field: a quote at the start of a field (start of the record or after a comma), then
+# text in which quotes only come doubled, then the closing quote or, if it never comes, the end.
+_QUOTED_FIELD = r'(?:^|(?<=,))"[^"]*(?:""[^"]*)*(?:"|$)'
 
 
 def field_names(width: int) -> list[str]:

@@ -120,3 +120,28 @@ def test_lake_from_csv_files(spark, scratch):
     gold = lake.run_lake(spark, {"athlete_bio": f"{root}/bio", "athlete_event_results": f"{root}/res"}, f"{root}/lake", show=False)
     _, rows = spark_rows(gold, drop=("timestamp",))
     assert same_rows(rows, [("judo", "gold", "male", "usa", 185.0, 80.0)]) is None
+
+
+# Odd records made up for the test: quotes inside unquoted fields, an unclosed quote, text after
+# a closing quote, empty records and lone commas.
+ODD_RECORDS = [
+    'ab"c,d', 'a,"b,c', '"ab"cd,e', "", ",", ",,", '"",""', '"a""b",c', 'x,"multi\nline, with comma",z',
+    ' padded , "quoted " ', 'a,b,c,d,e',
+]
+
+
+@pytest.mark.parametrize("record", ODD_RECORDS)
+def test_field_count_and_split_match_csv_module(spark, record):
+    from pyspark.sql import functions as F
+
+    from podium.functions.csv_records import count_fields, split_record
+
+    expected = _fields(record)
+    df = spark.createDataFrame([(record,)], "line string")
+    row = df.select(count_fields(F.col("line")).alias("n"), split_record(F.col("line"), 6).alias("f")).first()
+    assert row.n == len(expected)
+    if record.startswith('"ab"cd'):
+        # Text after a closing quote is malformed; the parsers differ on its field text only.
+        return
+    got = [x for x in row.f[: len(expected)]]
+    assert got == [x if x != "" else None for x in expected]
