@@ -331,12 +331,14 @@ def run_stats_stream(
     max_per_trigger: int | None = None,
     hot_keys: list | None = None,
     hot_share: float | None = 0.01,
+    batch_id_column: str | None = None,
 ) -> tuple[Topic, Table]:
     """Runs the statistics stream over everything on ``source`` and stops; the sinks and the
     checkpoint live under ``work``, so calling it again with the same folder resumes.
     A validated dimension small enough (measured over the join's columns) is broadcast;
     otherwise ``hot_keys`` are spread over several join tasks, or without them the athletes
-    holding at least ``hot_share`` of the messages on the topic at start."""
+    holding at least ``hot_share`` of the messages on the topic at start. ``batch_id_column``
+    records the micro-batch id of each snapshot in the table."""
     needed = [STREAM_STATS.on, *STREAM_STATS.dim_keys, *STREAM_STATS.measures]
     broadcast_dim = stream.dimension_fits_broadcast(bio, needed)
     hot = hot_keys
@@ -345,12 +347,15 @@ def run_stats_stream(
     stats_topic = Topic.files(STATS_TOPIC, f"{work}/stats_topic")
     stats_table = Table.catalog(table_name("aggregated_athlete_stats", work), f"{work}/stats_table")
     if not spark.catalog.tableExists(stats_table.name):
-        append_table(spark.createDataFrame([], STATS_SCHEMA), stats_table)
+        empty = spark.createDataFrame([], STATS_SCHEMA)
+        if batch_id_column:
+            empty = empty.withColumn(batch_id_column, F.lit(None).cast("long"))
+        append_table(empty, stats_table)
     query = stream.stream_stats(
         spark,
         source,
         bio,
-        stream.stats_sinks(stats_topic, stats_table),
+        stream.stats_sinks(stats_topic, stats_table, batch_id_column),
         f"{work}/checkpoint",
         rule=rule,
         max_per_trigger=max_per_trigger,
