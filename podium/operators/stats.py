@@ -136,12 +136,12 @@ def group_means(
 def means_over_join(fact: DataFrame, dim: DataFrame, spec: StatsSpec) -> DataFrame:
     """The means of ``group_means(join_dimension(fact, dim, spec.on), ...)``, planned for skew.
 
-    Each fact row only contributes its join key and its own group columns, so facts are first
-    collapsed to one row per (key, fact-side group) carrying the number of results. That partial
-    aggregation runs inside the map tasks, so a key holding a large share of all results reaches
-    the join as a handful of rows. The join then multiplies dimension measures by those counts:
-    ``sum(measure * results) / sum(results where the measure parses)``, which equals the mean
-    over the joined rows (NaN and infinities propagate the same way)."""
+    Both sides are collapsed before the join. Facts become one row per (key, fact-side group)
+    with the number of results; dimension rows become one row per (key, dimension-side group)
+    with the sum and the count of each parsed measure. Both are partial aggregations inside the
+    map tasks, so a key holding a large share of either side reaches the join as a handful of
+    rows. The mean over the joined rows is then ``sum(results * sum) / sum(results * count)``
+    (NaN and infinities propagate as in a plain mean; a group where nothing parses is NULL)."""
     fact_keys = spec.fact_keys
     weights = (
         fact.where(quoted(spec.on).isNotNull())
@@ -149,19 +149,23 @@ def means_over_join(fact: DataFrame, dim: DataFrame, spec: StatsSpec) -> DataFra
         .agg(F.count(F.lit(1)).alias(_WEIGHT))
     )
     schema = dim.schema
-    dims = dim.select(
+    parsed = dim.select(
         quoted(spec.on),
         *[quoted(k) for k in spec.dim_keys],
         *[to_measure(m, schema[m].dataType).alias(m) for m in spec.measures],
     )
-    joined = join_dimension(weights, dims, spec.on)
-    n = F.col(_WEIGHT)
-    return joined.groupBy(*[quoted(k) for k in spec.keys]).agg(
-        *[
-            (F.sum(quoted(m) * n) / F.sum(F.when(quoted(m).isNotNull(), n))).alias(spec.mean_name(m))
-            for m in spec.measures
-        ]
+    totals = parsed.groupBy(quoted(spec.on), *[quoted(k) for k in spec.dim_keys]).agg(
+        *[F.sum(quoted(m)).alias(f"__sum_{m}") for m in spec.measures],
+        *[F.count(quoted(m)).alias(f"__count_{m}") for m in spec.measures],
     )
+    joined = join_dimension(weights, totals, spec.on)
+    n = F.col(_WEIGHT)
+    means = []
+    for m in spec.measures:
+        total = F.sum(F.col(f"__sum_{m}") * n)
+        count = F.sum(F.col(f"__count_{m}") * n)
+        means.append(F.when(count > 0, total / count).alias(spec.mean_name(m)))
+    return joined.groupBy(*[quoted(k) for k in spec.keys]).agg(*means)
 
 
 def stamped(df: DataFrame, as_of: dt.datetime | None = None, name: str = "timestamp") -> DataFrame:

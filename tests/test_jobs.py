@@ -222,3 +222,23 @@ def test_restart_after_a_failed_sink_redelivers_the_batch(spark, landed, scratch
     assert delivered.count() == 2 * len(EXPECTED_STREAM)
     assert delivered.distinct().count() == len(EXPECTED_STREAM)
     assert read_table(spark, stats_table).count() == len(EXPECTED_STREAM)
+
+
+def test_gold_means_with_a_hot_dimension_key_equal_the_naive_plan(spark):
+    from podium.operators.stats import group_means, join_dimension, means_over_join
+    from podium.spec import StatsSpec
+
+    # Made-up rows: athlete 1 has many bio copies with odd measures, athlete 2 none that parse.
+    bio = spark.createDataFrame(
+        [(1, "m", str(150 + i % 7), "NaN" if i == 3 else None if i % 5 == 0 else "70.5") for i in range(60)]
+        + [(2, "f", "x", ""), (3, "f", "Infinity", "1"), (3, "f", "-Infinity", "2")],
+        "athlete_id bigint, sex string, height string, weight string",
+    )
+    facts = spark.createDataFrame(
+        [(1, "judo", None), (1, "judo", None), (1, "judo", "gold"), (2, "judo", None), (3, "row", None), (None, "x", None)],
+        "athlete_id bigint, sport string, medal string",
+    )
+    spec = StatsSpec(on="athlete_id", keys=("sport", "medal", "sex"), dim_keys=("sex",), measures=("height", "weight"))
+    fast = means_over_join(facts, bio, spec)
+    naive = group_means(join_dimension(facts, bio, "athlete_id"), spec.keys, spec.measures)
+    assert same_rows(spark_rows(fast)[1], spark_rows(naive)[1]) is None

@@ -27,8 +27,10 @@ def tables(data_dir):
 def test_gold_counts_results_before_the_join(spark, tables):
     plan = optimized_text(queries._gold(spark, tables))
     join_at = plan.index("Join Inner")
-    # The count per (athlete, sport, medal, country) sits below the join.
+    # The count per (athlete, sport, medal, country) and the bio sums per (athlete, sex) sit
+    # below the join.
     assert "count(1) AS __results" in plan[join_at:]
+    assert "AS __sum_height" in plan[join_at:]
 
 
 @pytest.mark.parametrize(
