@@ -137,28 +137,17 @@ def means_over_join(fact: DataFrame, dim: DataFrame, spec: StatsSpec) -> DataFra
     """The means of ``group_means(join_dimension(fact, dim, spec.on), ...)``, planned for skew.
 
     Both sides are collapsed before the join. Facts become one row per (key, fact-side group)
-    with the number of results; dimension rows become one row per (key, dimension-side group)
-    with the sum and the count of each parsed measure. Both are partial aggregations inside the
-    map tasks, so a key holding a large share of either side reaches the join as a handful of
-    rows. The mean over the joined rows is then ``sum(results * sum) / sum(results * count)``
-    (NaN and infinities propagate as in a plain mean; a group where nothing parses is NULL)."""
-    fact_keys = spec.fact_keys
+    with the number of results; dimension rows become ``measure_totals``. Both are partial
+    aggregations inside the map tasks, so a key holding a large share of either side reaches
+    the join as a handful of rows. The mean over the joined rows is then
+    ``sum(results * sum) / sum(results * count)`` (NaN and infinities propagate as in a plain
+    mean; a group where nothing parses is NULL)."""
     weights = (
         fact.where(quoted(spec.on).isNotNull())
-        .groupBy(quoted(spec.on), *[quoted(k) for k in fact_keys])
+        .groupBy(quoted(spec.on), *[quoted(k) for k in spec.fact_keys])
         .agg(F.count(F.lit(1)).alias(_WEIGHT))
     )
-    schema = dim.schema
-    parsed = dim.select(
-        quoted(spec.on),
-        *[quoted(k) for k in spec.dim_keys],
-        *[to_measure(m, schema[m].dataType).alias(m) for m in spec.measures],
-    )
-    totals = parsed.groupBy(quoted(spec.on), *[quoted(k) for k in spec.dim_keys]).agg(
-        *[F.sum(quoted(m)).alias(f"__sum_{m}") for m in spec.measures],
-        *[F.count(quoted(m)).alias(f"__count_{m}") for m in spec.measures],
-    )
-    joined = join_dimension(weights, totals, spec.on)
+    joined = join_dimension(weights, measure_totals(dim, spec), spec.on)
     n = F.col(_WEIGHT)
     means = []
     for m in spec.measures:
@@ -173,6 +162,37 @@ def stamped(df: DataFrame, as_of: dt.datetime | None = None, name: str = "timest
     return df.withColumn(name, stamp(as_of))
 
 
+def measure_totals(dim: DataFrame, spec: StatsSpec) -> DataFrame:
+    """The dimension collapsed to one row per (key, dimension-side group) with the sum and the
+    count of each parsed measure (``__sum_<m>``, ``__count_<m>``): a partial aggregation, so a
+    key with many dimension rows becomes one row before any join."""
+    schema = dim.schema
+    parsed = dim.select(
+        quoted(spec.on),
+        *[quoted(k) for k in spec.dim_keys],
+        *[to_measure(m, schema[m].dataType).alias(m) for m in spec.measures],
+    )
+    return parsed.groupBy(quoted(spec.on), *[quoted(k) for k in spec.dim_keys]).agg(
+        *[F.sum(quoted(m)).alias(f"__sum_{m}") for m in spec.measures],
+        *[F.count(quoted(m)).alias(f"__count_{m}") for m in spec.measures],
+    )
+
+
+def running_means_of_totals(joined: DataFrame, spec: StatsSpec) -> DataFrame:
+    """Running means over events joined to ``measure_totals``: the state holds, per group, the
+    summed measure totals and counts; the means are a projection after the aggregate, and the
+    micro-batch time is added as ``timestamp``."""
+    sums = joined.groupBy(*[quoted(k) for k in spec.keys]).agg(
+        *[F.sum(f"__sum_{m}").alias(f"__sum_{m}") for m in spec.measures],
+        *[F.sum(f"__count_{m}").alias(f"__count_{m}") for m in spec.measures],
+    )
+    means = [
+        F.when(F.col(f"__count_{m}") > 0, F.col(f"__sum_{m}") / F.col(f"__count_{m}")).alias(spec.mean_name(m))
+        for m in spec.measures
+    ]
+    return stamped(sums.select(*[quoted(k) for k in spec.keys], *means))
+
+
 def running_means(stream: DataFrame, spec: StatsSpec) -> DataFrame:
     """``group_means`` maintained incrementally over all events so far, with the micro-batch
     time as ``timestamp``. The state is a sum and a count per group and measure; it grows with

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from podium.functions.messages import decode_messages, encode_keyed
 from podium.operators.cleaning import validated
-from podium.operators.stats import enrich_stream, frame_bytes, heavy_keys, running_means
+from podium.operators.stats import enrich_stream, frame_bytes, heavy_keys, measure_totals, running_means_of_totals
 from podium.sources.tables import Table
 from podium.sources.topics import Topic, read_messages, write_messages
 from podium.spec import EVENT_SCHEMA, STATS_COLUMNS, STATS_SCHEMA, STREAM_STATS, StatsSpec
@@ -79,9 +79,15 @@ def stats_query(
     hot_keys: list | None = None,
     broadcast_dim: bool = False,
 ) -> DataFrame:
-    """Running means over the enriched event stream, in the statistics column order."""
-    enriched = enriched_events(events, bio, spec.on, hot_keys, broadcast_dim)
-    return running_means(enriched, spec).select(*STATS_COLUMNS)
+    """Running means over the event stream joined to the validated bio, in the statistics
+    column order. The bio is collapsed to measure sums and counts per (athlete, sex, country)
+    before the join, so each event meets one row per distinct group of its athlete instead of
+    one per bio copy; the means equal those over the joined bio rows."""
+    totals = measure_totals(stream_dimension(bio), spec)
+    keyed = events.withColumn(spec.on, F.col(spec.on).cast(totals.schema[spec.on].dataType))
+    spread = [c for c in POSITION if c in events.columns] or None
+    joined = enrich_stream(keyed, totals, spec.on, hot_keys=hot_keys, spread_by=spread, broadcast_dim=broadcast_dim)
+    return running_means_of_totals(joined, spec).select(*STATS_COLUMNS)
 
 
 def dimension_fits_broadcast(bio: DataFrame, columns: list[str] | None = None, limit: int = BROADCAST_LIMIT) -> bool:

@@ -89,3 +89,21 @@ def test_console_sink_prints_every_row(spark, capsys):
     assert out.count("\n") == 46 and ("x" * 30 + "44") in out
     console_sink(20)(df, 5)
     assert "only showing top 20 rows" in capsys.readouterr().out
+
+
+def test_running_means_on_rows_and_on_totals_agree(spark):
+    from podium.operators.stats import measure_totals, running_means, running_means_of_totals
+    from podium.spec import StatsSpec
+
+    spec = StatsSpec(on="k", keys=("g", "sex"), dim_keys=("sex",), measures=("h",))
+    # Made-up events and a dimension with a repeated key, a NaN and a measure that does not parse.
+    events = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (3, "b")], "k bigint, g string")
+    dim = spark.createDataFrame([(1, "m", "180"), (1, "m", "170"), (2, "m", "NaN"), (3, "f", "x")], "k bigint, sex string, h string")
+    rows = running_means(events.join(dim, "k"), spec)
+    totals = running_means_of_totals(events.join(measure_totals(dim, spec), "k"), spec)
+    assert rows.columns == totals.columns == ["g", "sex", "avg_h", "timestamp"]
+    a = {(r.g, r.sex): r.avg_h for r in rows.collect()}
+    b = {(r.g, r.sex): r.avg_h for r in totals.collect()}
+    assert a.keys() == b.keys() == {("a", "m"), ("b", "f")}
+    assert math.isnan(a[("a", "m")]) and math.isnan(b[("a", "m")])
+    assert a[("b", "f")] is None and b[("b", "f")] is None
