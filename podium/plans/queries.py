@@ -332,18 +332,24 @@ def run_stats_stream(
     hot_keys: list | None = None,
     hot_share: float | None = 0.01,
     batch_id_column: str | None = None,
+    hot_from: DataFrame | None = None,
 ) -> tuple[Topic, Table]:
     """Runs the statistics stream over everything on ``source`` and stops; the sinks and the
     checkpoint live under ``work``, so calling it again with the same folder resumes.
     A validated dimension small enough (measured over the join's columns) is broadcast;
     otherwise ``hot_keys`` are spread over several join tasks, or without them the athletes
-    holding at least ``hot_share`` of the messages on the topic at start. ``batch_id_column``
-    records the micro-batch id of each snapshot in the table."""
+    holding at least ``hot_share`` of the rows of ``hot_from`` (a bounded frame with an
+    ``athlete_id`` column, such as the facts being published) or else of the messages on the
+    topic at start. ``batch_id_column`` records the micro-batch id of each snapshot in the
+    table."""
     needed = [STREAM_STATS.on, *STREAM_STATS.dim_keys, *STREAM_STATS.measures]
     broadcast_dim = stream.dimension_fits_broadcast(bio, needed)
     hot = hot_keys
     if not broadcast_dim and hot is None and hot_share:
-        hot = stream.hot_athletes(read_messages_batch(spark, source), hot_share, rule)
+        if hot_from is not None:
+            hot = heavy_keys(hot_from, STREAM_STATS.on, hot_share)
+        else:
+            hot = stream.hot_athletes(read_messages_batch(spark, source), hot_share, rule)
     stats_topic = Topic.files(STATS_TOPIC, f"{work}/stats_topic")
     stats_table = Table.catalog(table_name("aggregated_athlete_stats", work), f"{work}/stats_table")
     if not spark.catalog.tableExists(stats_table.name):
@@ -395,7 +401,7 @@ def athlete_stats_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     results_topic = Topic.files(RESULTS_TOPIC, f"{work}/results_topic")
     facts = table(spark, tables_dir, RESULTS)
     stream.publish_table(facts, results_topic)
-    # The published facts tell which athletes are heavy; one pruned scan of their key column.
-    hot = heavy_keys(facts, "athlete_id", 0.01)
-    _, stats_table = run_stats_stream(spark, results_topic, table(spark, tables_dir, BIO), work, hot_keys=hot)
+    # If the join needs spreading, the published facts tell which athletes are heavy: one pruned
+    # scan of their key column instead of decoding the topic.
+    _, stats_table = run_stats_stream(spark, results_topic, table(spark, tables_dir, BIO), work, hot_from=facts)
     return final_snapshot(spark, stats_table)
