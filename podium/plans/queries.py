@@ -333,17 +333,19 @@ def run_stats_stream(
     hot_share: float | None = 0.01,
     batch_id_column: str | None = None,
     hot_from: DataFrame | None = None,
+    broadcast_limit: int = stream.BROADCAST_LIMIT,
 ) -> tuple[Topic, Table]:
     """Runs the statistics stream over everything on ``source`` and stops; the sinks and the
     checkpoint live under ``work``, so calling it again with the same folder resumes.
-    A validated dimension small enough (measured over the join's columns) is broadcast;
+    A validated dimension of at most ``broadcast_limit`` bytes (measured over the join's
+    columns) is broadcast;
     otherwise ``hot_keys`` are spread over several join tasks, or without them the athletes
     holding at least ``hot_share`` of the rows of ``hot_from`` (a bounded frame with an
     ``athlete_id`` column, such as the facts being published) or else of the messages on the
     topic at start. ``batch_id_column`` records the micro-batch id of each snapshot in the
     table."""
     needed = [STREAM_STATS.on, *STREAM_STATS.dim_keys, *STREAM_STATS.measures]
-    broadcast_dim = stream.dimension_fits_broadcast(bio, needed)
+    broadcast_dim = stream.dimension_fits_broadcast(bio, needed, broadcast_limit)
     hot = hot_keys
     if not broadcast_dim and hot is None and hot_share:
         if hot_from is not None:

@@ -54,3 +54,20 @@ def test_salted_stream_join_matches_statement(spark, data_dir, folder, scratch):
     _, actual = spark_rows(queries.final_snapshot(spark, stats_table), drop=("timestamp",))
     _, expected = duckdb_rows(tables, statement("stream_athlete_stats"))
     assert same_rows(actual, expected) is None
+
+
+def test_stream_job_spreads_heavy_athletes_found_in_the_facts(spark, data_dir, scratch):
+    """With the dimension over the broadcast limit, the job finds heavy athletes in the facts it
+    publishes and spreads them; the final snapshot is unchanged."""
+    from podium.plans import stream
+    from podium.sources.topics import Topic
+
+    tables = os.path.join(data_dir, "sf0.01")
+    facts = queries.table(spark, tables, "athlete_event_results")
+    topic = Topic.files("athlete_event_results", f"{scratch}/results")
+    stream.publish_table(facts, topic)
+    bio = queries.table(spark, tables, "athlete_bio")
+    _, stats_table = queries.run_stats_stream(spark, topic, bio, scratch, hot_from=facts, broadcast_limit=0)
+    _, actual = spark_rows(queries.final_snapshot(spark, stats_table), drop=("timestamp",))
+    _, expected = duckdb_rows(tables, statement("athlete_stats_stream_job"))
+    assert same_rows(actual, expected) is None
