@@ -3,6 +3,7 @@ key once; delivery to several sinks computes the batch once and stops at a faili
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
@@ -162,3 +163,49 @@ def test_ranges_without_bounds_use_the_key_span(spark, data_dir, scratch):
     lo, hi = key_bounds(spark, stored, "athlete_id")
     sizes = [bio.where(p).count() for p in range_predicates("athlete_id", lo, hi + 1, 10)]
     assert sum(sizes) == bio.count() and max(sizes) < bio.count() / 2
+
+
+def python_measure(text):
+    """The measure rule in plain Python: a decimal number with optional sign, fraction,
+    exponent and d/f suffix, or NaN or Infinity (any case, optional sign), less surrounding
+    white space; anything else is missing."""
+    import re
+
+    if text is None:
+        return None
+    body = text.strip(" \t\n\x0b\f\r")
+    m = re.fullmatch(r"([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[dDfF]?", body)
+    if m:
+        return float(m.group(1))
+    m = re.fullmatch(r"([+-]?)(nan|infinity)", body, flags=re.IGNORECASE)
+    if m:
+        if m.group(2).lower() == "nan":
+            return float("nan")
+        return float("-inf") if m.group(1) == "-" else float("inf")
+    return None
+
+
+# Made-up measure texts: pieces of numbers, suffixes, signs, spaces and the special words.
+measure_text = st.one_of(
+    st.none(),
+    st.lists(
+        st.sampled_from(["1", "7", "0", "18", ".", "e", "E", "-", "+", "d", "f", "F", " ", "\t", "x", "_", ",",
+                         "NaN", "nan", "Infinity", "inf", "kg"]),
+        max_size=6,
+    ).map("".join),
+)
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(measure_text, min_size=1, max_size=20))
+def test_measure_rule_matches_plain_python(spark, texts):
+    from podium.functions.measures import parse_measure
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.v for r in df.select("i", parse_measure(F.col("t")).alias("v")).collect()}
+    for i, t in enumerate(texts):
+        want = python_measure(t)
+        if want is not None and math.isnan(want):
+            assert got[i] is not None and math.isnan(got[i]), t
+        else:
+            assert got[i] == want, repr(t)
