@@ -354,11 +354,6 @@ def run_stats_stream(
             hot = stream.hot_athletes(read_messages_batch(spark, source), hot_share, rule)
     stats_topic = Topic.files(STATS_TOPIC, f"{work}/stats_topic")
     stats_table = Table.catalog(table_name("aggregated_athlete_stats", work), f"{work}/stats_table")
-    if not spark.catalog.tableExists(stats_table.name):
-        empty = spark.createDataFrame([], STATS_SCHEMA)
-        if batch_id_column:
-            empty = empty.withColumn(batch_id_column, F.lit(None).cast("long"))
-        append_table(empty, stats_table)
     query = stream.stream_stats(
         spark,
         source,
@@ -376,7 +371,10 @@ def run_stats_stream(
 
 
 def final_snapshot(spark: SparkSession, stats_table: Table) -> DataFrame:
-    """The last snapshot appended to the statistics table."""
+    """The last snapshot appended to the statistics table; no rows when no micro-batch has
+    run yet (the table is created by the first one)."""
+    if not stats_table.url and not spark.catalog.tableExists(stats_table.name):
+        return spark.createDataFrame([], STATS_SCHEMA)
     return stream.latest_snapshot(read_table(spark, stats_table)).select(*STATS_COLUMNS)
 
 
