@@ -209,3 +209,31 @@ def test_measure_rule_matches_plain_python(spark, texts):
             assert got[i] is not None and math.isnan(got[i]), t
         else:
             assert got[i] == want, repr(t)
+
+
+# Made-up CSV fields: commas, quotes, newlines, edge spaces and non-ASCII text.
+csv_field = st.one_of(
+    st.none(),
+    st.text(alphabet=st.sampled_from(list('ab ,"\n\téΣ')), min_size=1, max_size=8),
+)
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(records=st.lists(st.lists(csv_field, min_size=1, max_size=5), min_size=1, max_size=10))
+def test_csv_records_round_trip(spark, records):
+    import csv
+    import io
+
+    from podium.functions.csv_records import count_fields, split_record
+
+    lines = []
+    for fields in records:
+        out = io.StringIO()
+        csv.writer(out, lineterminator="").writerow(["" if f is None else f for f in fields])
+        lines.append(out.getvalue())
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    rows = df.select("i", count_fields(F.col("line")).alias("n"), split_record(F.col("line"), 5).alias("f")).collect()
+    for row in sorted(rows, key=lambda r: r.i):
+        fields = records[row.i]
+        assert row.n == len(fields), lines[row.i]
+        assert list(row.f[: len(fields)]) == [None if f in (None, "") else f for f in fields], lines[row.i]
