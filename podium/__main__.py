@@ -77,6 +77,10 @@ def main(argv: list[str] | None = None) -> None:
         help="athlete id to spread over join tasks; without any, a dimension small enough is broadcast",
     )
     p.add_argument("--available-now", action="store_true", help="process what is on the topic, then stop")
+    p.add_argument(
+        "--cache-dimension", action="store_true",
+        help="read the bio once at start instead of on every micro-batch (later changes are not seen)",
+    )
 
     p = jobs.add_parser("read-stats", help="print every statistics record on the topic, then stop")
     p.add_argument("--topic-dir")
@@ -117,6 +121,7 @@ def main(argv: list[str] | None = None) -> None:
             hot_keys=args.hot_athlete,
             broadcast_dim=small,
             available_now=args.available_now,
+            cache_dimension=args.cache_dimension,
         )
         query.awaitTermination()
     elif args.job == "read-stats":

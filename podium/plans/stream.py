@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -78,12 +79,20 @@ def stats_query(
     spec: StatsSpec = STREAM_STATS,
     hot_keys: list | None = None,
     broadcast_dim: bool = False,
+    cache_dimension: bool = False,
 ) -> DataFrame:
     """Running means over the event stream joined to the validated bio, in the statistics
     column order. The bio is collapsed to measure sums and counts per (athlete, sex, country)
     before the join, so each event meets one row per distinct group of its athlete instead of
-    one per bio copy; the means equal those over the joined bio rows."""
+    one per bio copy; the means equal those over the joined bio rows.
+
+    By default the dimension is re-evaluated on every micro-batch, so its changes reach later
+    events. ``cache_dimension`` computes the collapsed dimension once, kept in memory and on
+    disk, and reuses it: cheaper per micro-batch, but later changes are not seen."""
     totals = measure_totals(stream_dimension(bio), spec)
+    if cache_dimension:
+        totals = totals.persist(StorageLevel.MEMORY_AND_DISK)
+        totals.count()
     keyed = events.withColumn(spec.on, F.col(spec.on).cast(totals.schema[spec.on].dataType))
     spread = [c for c in POSITION if c in events.columns] or None
     joined = enrich_stream(keyed, totals, spec.on, hot_keys=hot_keys, spread_by=spread, broadcast_dim=broadcast_dim)
@@ -124,13 +133,14 @@ def stream_stats(
     available_now: bool = False,
     hot_keys: list | None = None,
     broadcast_dim: bool = False,
+    cache_dimension: bool = False,
 ) -> StreamingQuery:
     """Starts the statistics stream from the earliest offset, or from ``checkpoint`` when it
     holds one. ``bio`` is the dimension as read from its source; it is re-evaluated each
     micro-batch. ``broadcast_dim`` ships it to every task (see ``dimension_fits_broadcast``);
     otherwise ``hot_keys`` (see ``hot_athletes``) are spread over several join tasks."""
     events = decode_events(read_messages(spark, topic, "earliest", max_per_trigger), rule, keep=POSITION)
-    query = stats_query(events, bio, spec, hot_keys, broadcast_dim)
+    query = stats_query(events, bio, spec, hot_keys, broadcast_dim, cache_dimension)
     return emit_snapshots(query, sink, checkpoint, available_now=available_now)
 
 

@@ -242,3 +242,19 @@ def test_gold_means_with_a_hot_dimension_key_equal_the_naive_plan(spark):
     fast = means_over_join(facts, bio, spec)
     naive = group_means(join_dimension(facts, bio, "athlete_id"), spec.keys, spec.measures)
     assert same_rows(spark_rows(fast)[1], spark_rows(naive)[1]) is None
+
+
+def test_cached_dimension_gives_the_same_snapshot(spark, landed, scratch):
+    from podium.plans.stream import stream_stats
+    from podium.sources.tables import Table
+
+    bio = lake.bronze_from_records(landed, "athlete_bio")
+    results = lake.bronze_from_records(landed, "athlete_event_results")
+    source = Topic.files("athlete_event_results", f"{scratch}/topic")
+    stream.publish_table(results, source)
+    table = Table.catalog("cached_dimension_" + scratch.rsplit("-", 1)[-1], f"{scratch}/table")
+    sink = stream.stats_sinks(Topic.files("s", f"{scratch}/stats"), table)
+    query = stream_stats(spark, source, bio, sink, f"{scratch}/ck", available_now=True, cache_dimension=True)
+    query.awaitTermination()
+    _, rows = spark_rows(final_snapshot(spark, table), drop=("timestamp",))
+    assert same_rows(rows, EXPECTED_STREAM) is None
