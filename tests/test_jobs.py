@@ -258,3 +258,31 @@ def test_cached_dimension_gives_the_same_snapshot(spark, landed, scratch):
     query.awaitTermination()
     _, rows = spark_rows(final_snapshot(spark, table), drop=("timestamp",))
     assert same_rows(rows, EXPECTED_STREAM) is None
+
+
+def test_resume_emits_nothing_without_new_records_and_continues_with_them(spark, landed, scratch):
+    from podium.plans.stream import decode_events, stats_query
+    from podium.sources.tables import Table, read_table
+    from podium.sources.topics import read_messages
+    from podium.streaming.sinks import emit_snapshots, resume
+
+    bio = lake.bronze_from_records(landed, "athlete_bio")
+    results = lake.bronze_from_records(landed, "athlete_event_results")
+    source = Topic.files("athlete_event_results", f"{scratch}/topic")
+    table = Table.catalog("resume_" + scratch.rsplit("-", 1)[-1], f"{scratch}/table")
+    sink = stream.stats_sinks(Topic.files("s", f"{scratch}/stats"), table)
+    checkpoint = f"{scratch}/ck"
+
+    def query():
+        return stats_query(decode_events(read_messages(spark, source), keep=stream.POSITION), bio)
+
+    stream.publish_table(results.where("result_id = 10"), source)
+    emit_snapshots(query(), sink, checkpoint, available_now=True).awaitTermination()
+    assert read_table(spark, table).select("timestamp").distinct().count() == 1
+    resume(query(), sink, checkpoint, available_now=True).awaitTermination()
+    assert read_table(spark, table).select("timestamp").distinct().count() == 1
+    stream.publish_table(results.where("result_id <> 10"), source)
+    resume(query(), sink, checkpoint, available_now=True).awaitTermination()
+    assert read_table(spark, table).select("timestamp").distinct().count() == 2
+    _, rows = spark_rows(final_snapshot(spark, table), drop=("timestamp",))
+    assert same_rows(rows, EXPECTED_STREAM) is None
