@@ -84,3 +84,21 @@ def test_catalog_ranges_push_each_range_to_the_scan(spark, tables, scratch):
     df = read_by_ranges(spark, stored, "athlete_id", 1, 1_000_000, 10)
     text = plan_text(df)
     assert text.count("PushedFilters") >= 10
+
+
+def test_stream_join_plans_follow_the_choice(spark, tables):
+    from podium.plans import stream
+    from podium.sources.topics import read_messages_batch
+
+    messages = read_messages_batch(spark, queries.topic_of(tables, "result_messages", "athlete_event_results"))
+    events = stream.decode_events(messages, keep=stream.POSITION)
+    bio = queries.table(spark, tables, "athlete_bio")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        broadcast = plan_text(stream.stats_query(events, bio, broadcast_dim=True))
+        salted = plan_text(stream.stats_query(events, bio, hot_keys=[100001]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in broadcast and "SortMergeJoin" not in broadcast
+    assert "SortMergeJoin" in salted and "__bucket" in salted
