@@ -15,6 +15,7 @@ from podium.llm.near_duplicates import near_duplicates
 from podium.llm.packing import pack_sequences
 from podium.llm.secrets import redacted, secret_spans
 from podium.llm.tables import saved
+from podium.llm.tokens import count_tokens, read_vocabulary
 
 #: Below this score a text resembles none of the known languages.
 LEAST_LANGUAGE_SCORE = 0.2
@@ -55,8 +56,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places every document in sequences of a byte-level model: a token a byte, and one at the end."""
-    return pack_sequences(docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("size")))
+    """Places every document, followed by one token that ends it, in training sequences."""
+    return pack_sequences(count_tokens(docs, read_vocabulary()).select("doc_id", (F.col("n_tokens") + 1).alias("size")))
 
 
 STAGES = [

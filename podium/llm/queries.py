@@ -15,7 +15,7 @@ from podium.llm.quality import document_statistics, fit_quality, score_quality
 from podium.llm.secrets import secret_spans
 from podium.llm.similar_vectors import similar_vectors
 from podium.llm.tables import fold, saved
-from podium.llm.tokens import read_vocabulary, section_tokens
+from podium.llm.tokens import count_tokens, read_vocabulary, section_tokens
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -49,10 +49,9 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document placed in training sequences of a byte-level model: one token a byte, and one
-    that ends the document."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-    return pack_sequences(_table(spark, tables_dir, "documents").select("doc_id", size.alias("size")))
+    """Every document, followed by one token that ends it, placed in training sequences."""
+    counts = count_tokens(_table(spark, tables_dir, "documents"), read_vocabulary())
+    return pack_sequences(counts.select("doc_id", (F.col("n_tokens") + 1).alias("size")))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

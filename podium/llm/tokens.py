@@ -68,6 +68,19 @@ def token_spans(vocabulary: Vocabulary, text: str) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths[np.array(_encoded(encoder, text), np.int64)])])
 
 
+def count_tokens(documents: DataFrame, vocabulary: Vocabulary, *, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``id`` and ``n_tokens`` of every row; a null or empty text has none."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(vocabulary)[0]
+        for piece in pieces(batches, "text"):
+            counts = [len(_encoded(encoder, value)) for value in piece.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(counts, pa.int64())], ["id", "n_tokens"])
+
+    documents = documents.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
+    return documents.mapInArrow(count, "id long, n_tokens long").withColumnRenamed("id", id)
+
+
 def line_starts(data: np.ndarray) -> np.ndarray:
     """A text's sections by default: its lines, each with the line feed that ends it."""
     starts = np.flatnonzero(data == 10) + 1
