@@ -14,19 +14,16 @@ from podium.llm.language import UNDETERMINED, fit_languages, identify_languages
 from podium.llm.near_duplicates import near_duplicates
 from podium.llm.packing import pack_sequences
 from podium.llm.secrets import redacted, secret_spans
-from podium.llm.tables import saved
+from podium.llm.tables import light, saved
 from podium.llm.tokens import count_tokens, read_vocabulary
 
 #: Below this score a text resembles none of the known languages.
 LEAST_LANGUAGE_SCORE = 0.2
-#: The most ids that are sent to every task; more are joined by a shuffle.
-SMALL = 200_000
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose id isn't listed; documents without an id stay."""
-    ids = saved(ids.select("doc_id").distinct(), "ids")
-    return docs.join(F.broadcast(ids) if ids.count() <= SMALL else ids, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(light(saved(ids.select("doc_id").distinct(), "ids")), "doc_id", "left_anti").select(docs.columns)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

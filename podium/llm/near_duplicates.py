@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.components import components
-from podium.llm.tables import pieces, saved, text_bytes
+from podium.llm.tables import light, pieces, saved, text_bytes
 from podium.llm.words import distinct, mixed, row_reduce, shingles, words
 
 BANDS, ROWS = 24, 4
@@ -101,8 +101,15 @@ def _shingle_sets(width: int):
     return collect
 
 
+def _few_differ(ones: np.ndarray, twos: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with these parities, of ``sizes`` members together, may reach the threshold."""
+    differ = np.bitwise_count(ones ^ twos).sum(1, dtype=np.int64)
+    return differ * (100 + percent) <= sizes * (100 - percent)
+
+
 def _promising(percent: int):
-    """Keeps pairs whose estimated similarity is at most five standard errors below the threshold."""
+    """Keeps pairs whose estimated similarity is at most five standard errors below the threshold
+    and whose sets may differ in few enough shingles."""
     floor = percent / 100
     floor -= 5 * np.sqrt(floor * (1 - floor) / REGISTERS)
 
@@ -111,7 +118,9 @@ def _promising(percent: int):
             if batch.num_rows:
                 ones, twos = (_matrix(batch.column(name), REGISTERS) for name in ("sketch_a", "sketch_b"))
                 sizes = [batch.column(name).to_numpy(zero_copy_only=False) for name in ("size_a", "size_b")]
-                yield batch.select(["a", "b"]).filter(pa.array(similarity(ones, twos, *sizes) >= floor))
+                near = similarity(ones, twos, *sizes) >= floor
+                near &= _few_differ(*(_matrix(batch.column(name), PARITIES // 8) for name in ("parity_a", "parity_b")), sum(sizes), percent)
+                yield batch.select(["a", "b"]).filter(pa.array(near))
 
     return keep
 
@@ -127,8 +136,7 @@ def _across_components(percent: int):
         asks, answers = (np.flatnonzero(table[name].to_numpy(zero_copy_only=False)) for name in ("asks", "answers"))
         found: list[np.ndarray] = []
         for row in asks:
-            both = sizes[row] + sizes[answers]
-            near = np.bitwise_count(bits[answers] ^ bits[row]).sum(1, dtype=np.int64) * (100 + percent) <= both * (100 - percent)
+            near = _few_differ(bits[answers], bits[row], sizes[answers] + sizes[row], percent)
             near = answers[near & (component[answers] != component[row])]
             found.append(np.stack([np.minimum(ids[near], ids[row]), np.maximum(ids[near], ids[row])]))
         pairs = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=1)
@@ -141,8 +149,8 @@ def _links(pairs: DataFrame, documents: DataFrame, width: int, percent: int) ->
     """The pairs whose full shingle sets are similar enough. Only the paired documents' texts are
     turned into sets again."""
     pairs = saved(pairs, "pairs")
-    paired = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id")
-    sets = documents.join(paired, "id", "left_semi").mapInArrow(_shingle_sets(width), "id long, hashes array<long>")
+    paired = saved(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id"), "paired")
+    sets = documents.join(light(paired), "id", "left_semi").mapInArrow(_shingle_sets(width), "id long, hashes array<long>")
     sets = saved(sets, "sets")
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     both = both.select("a", "b", F.size("set_a") + F.size("set_b"), F.size(F.array_intersect("set_a", "set_b")))
@@ -179,8 +187,8 @@ def near_duplicates(documents: DataFrame, *, id: str = "doc_id", text: str = "te
     centres = saved(buckets.join(company, "id").groupBy("bucket").agg(centre), "centres")
 
     pairs = buckets.join(centres, "bucket").where("id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
-    sketched = alone.select("id", "n_shingles", "sketch")
-    pairs = pairs.join(sketched.toDF("a", "size_a", "sketch_a"), "a").join(sketched.toDF("b", "size_b", "sketch_b"), "b")
+    for end in "ab":
+        pairs = pairs.join(alone.toDF(end, f"size_{end}", f"sketch_{end}", f"parity_{end}"), end)
     links = _links(pairs.mapInArrow(_promising(percent), "a long, b long"), documents, width, percent)
 
     grouped = components(links).withColumnRenamed("node", "id")

@@ -20,16 +20,17 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def light(keys: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """A written table of keys, marked to be sent to every task if it has few enough rows; a larger
+    one is joined by a shuffle."""
+    return F.broadcast(keys) if keys.count() <= most else keys
+
+
 def fold(key: Column, folds: int) -> Column:
     """The fold of a row: crc32 of its key written as text, modulo the number of folds."""
     return F.crc32(key.cast("string").cast("binary")) % F.lit(folds)
 
 
-def spread(frame: DataFrame, *columns: str) -> DataFrame:
-    """Deals wide rows out evenly over the tasks, independent of any key."""
-    return frame.select(*columns).repartition()
-
-
 def pieces(batches: Iterator[pa.RecordBatch], text: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of the batches in order, in slices whose text column holds about ``limit`` bytes.
     A longer text is a slice of its own. Null texts are read as empty ones."""
