@@ -12,6 +12,7 @@ from podium.llm.licenses import license_spans
 from podium.llm.near_duplicates import near_duplicates
 from podium.llm.packing import pack_sequences
 from podium.llm.quality import document_statistics, fit_quality, score_quality
+from podium.llm.repeated_text import without_repeats
 from podium.llm.secrets import secret_spans
 from podium.llm.similar_vectors import similar_vectors
 from podium.llm.tables import fold, saved
@@ -59,6 +60,13 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(_table(spark, tables_dir, "documents"), width=2)
 
 
+def repeated_document_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without text of 100 bytes or more that occurs earlier."""
+    found = without_repeats(_table(spark, tables_dir, "documents"))
+    size = F.octet_length("kept") + F.col("n_removed")
+    return found.select("doc_id", size.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of them."""
     documents = _table(spark, tables_dir, "documents")
