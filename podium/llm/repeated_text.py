@@ -128,11 +128,12 @@ def _compare(length: int):
         # Blocks of one document may repeat a string's start; it isn't earlier than itself.
         again = np.flatnonzero((ids[earliest] != ids) | (starts[earliest] != starts))
         covered = np.zeros(len(order), bool)
+        eights = np.ndarray(len(data) - 7, np.uint64, data, strides=(1,))  # the eight bytes from each place
         for low in range(0, len(again), BLOCK // 8):
             some = again[low : low + BLOCK // 8]
             same = np.ones(len(some), bool)
-            for place in range(length):
-                same &= data[at[some] + place] == data[at[earliest[some]] + place]
+            for place in sorted({*range(0, length - 7, 8), length - 8}):
+                same &= eights[at[some] + place] == eights[at[earliest[some]] + place]
             covered[some] = same
         edge = np.diff(np.concatenate([[False], covered, [False]]).astype(np.int8))
         same_row = np.concatenate([[False], rows[1:] == rows[:-1], [False]])
