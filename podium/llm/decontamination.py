@@ -76,7 +76,7 @@ class Items:
                 # A window that would leave its text is replaced by the whole text.
                 inside = np.arange(len(least)) + (1 << size) - 1 <= last
                 changed = inside.copy()
-                changed[1:] &= (least[1:] != least[:-1]) | ~inside[:-1]
+                changed[1:] &= (least[1:] != least[:-1]) | ~inside[:-1] | (rows[1:] != rows[:-1])
                 starts = np.flatnonzero(changed)
                 lookup, owners = lookups[number]
                 hits = starts[lookup.hits(least[starts])]
