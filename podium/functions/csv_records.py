@@ -15,7 +15,8 @@ CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 # A quoted field: a quote at the start of a field (start of the record or after a comma), then
 # text in which quotes only come doubled, then the closing quote or, if it never comes, the end.
-_QUOTED_FIELD = r'(?:^|(?<=,))"[^"]*(?:""[^"]*)*(?:"|$)'
+# Possessive, so that the match needs no stack however many quotes a field holds.
+_QUOTED_FIELD = r'(?:^|(?<=,))"[^"]*+(?:""[^"]*+)*+(?:"|$)'
 
 
 def field_names(width: int) -> list[str]:

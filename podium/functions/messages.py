@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType, TimestampType, VariantType
 
 # Strict JSON: no single-quoted strings.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
@@ -22,6 +22,10 @@ JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 JSON_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "timeZone": "UTC"}
 JSON_READ_OPTIONS = {**JSON_OPTIONS, "timeZone": "UTC"}
 
+# A date, a time to the second or finer, and a zone.
+_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})$"
+_CLOSING = "__closing"
+
 UNWRAP_RULES = ("strip", "json")
 
 
@@ -56,9 +60,25 @@ def unwrap(text: Column, rule: str = "strip") -> Column:
 
 
 def parse_json(text: Column, schema: StructType) -> Column:
-    """Parses a JSON object into a struct. Names match exactly, unknown fields are ignored, and
-    absent or mistyped fields are NULL; unparseable text gives NULL in every field."""
-    return F.from_json(text, schema, JSON_READ_OPTIONS)
+    """Parses text that is exactly one JSON object into a struct. Names match exactly, unknown
+    fields are ignored, and absent or mistyped fields are NULL: text takes JSON strings only, a
+    timestamp only a string with a full ISO-8601 instant. Other text gives NULL in every field."""
+    kinds = {field.name: field.dataType for field in schema.fields}
+    as_read = [StructField(name, VariantType() if isinstance(kind, (StringType, TimestampType)) else kind) for name, kind in kinds.items()]
+    # A closing element follows the text inside an array. It is the second of exactly two only if
+    # the text is one whole value, whatever brackets or further values the text may hold.
+    array = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_CLOSING}":1}}]')), ArrayType(StructType([*as_read, StructField(_CLOSING, IntegerType())])), JSON_READ_OPTIONS)
+    whole = (F.size(array) == 2) & (F.get(array, 1).getField(_CLOSING) == 1)
+
+    def field(name: str) -> Column:
+        value = F.get(array, 0).getField(name)
+        if isinstance(kinds[name], (StringType, TimestampType)):
+            value = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+        if isinstance(kinds[name], TimestampType):
+            value = F.when(value.rlike(_INSTANT), value.try_cast("timestamp"))
+        return F.when(whole, value).alias(name)
+
+    return F.struct(*[field(name) for name in kinds])
 
 
 def decode_payload(value: Column, schema: StructType, rule: str = "strip") -> Column:

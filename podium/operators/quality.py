@@ -11,9 +11,9 @@ from podium.operators.cleaning import quoted
 
 def unmatched(fact: DataFrame, dim: DataFrame, on: str) -> DataFrame:
     """Fact rows whose key is NULL or equals no key of the dimension: the rows an inner join
-    drops. The dimension contributes only its distinct keys, so the anti-join's build side is
-    as small as it can be."""
-    keys = dim.select(quoted(on).alias("__key")).distinct()
+    drops. The dimension's keys are joined with their repeats: an aggregate between the shuffle
+    and the join would keep adaptive execution from splitting a key that holds many facts."""
+    keys = dim.select(quoted(on).alias("__key"))
     return fact.join(keys, quoted(on) == F.col("__key"), "left_anti")
 
 

@@ -372,10 +372,11 @@ def run_stats_stream(
 
 def final_snapshot(spark: SparkSession, stats_table: Table) -> DataFrame:
     """The last snapshot appended to the statistics table; no rows when no micro-batch has
-    run yet (the table is created by the first one)."""
+    run yet (the table is created by the first one). A micro-batch that is retried after its
+    rows were appended repeats them exactly; each is returned once."""
     if not stats_table.url and not spark.catalog.tableExists(stats_table.name):
         return spark.createDataFrame([], STATS_SCHEMA)
-    return stream.latest_snapshot(read_table(spark, stats_table)).select(*STATS_COLUMNS)
+    return stream.latest_snapshot(read_table(spark, stats_table)).select(*STATS_COLUMNS).distinct()
 
 
 def stream_athlete_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

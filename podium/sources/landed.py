@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 from podium.functions.csv_records import CSV_OPTIONS, count_fields, split_record
 from podium.operators.stats import join_small
 
-# More distinct header layouts than this in one landing is treated as a broken landing.
-MAX_HEADER_LAYOUTS = 64
-
 
 def typed(text: Column, type_name: str) -> Column:
     """A field's text as the bronze type: whole numbers as BIGINT, booleans from True/False in
@@ -39,19 +36,13 @@ def table_records(records: DataFrame, table: str) -> DataFrame:
     return records.where(F.col("file").startswith(f"{table}/"))
 
 
-def header_layouts(records: DataFrame) -> dict[str, list[str]]:
-    """The distinct header records among the files, each with its column names. This reads only
-    the first record of each file and brings back a handful of short strings."""
-    lines = (
-        records.where(F.col("line_no") == 1)
-        .select("line")
-        .distinct()
-        .limit(MAX_HEADER_LAYOUTS + 1)
-        .collect()
-    )
-    if len(lines) > MAX_HEADER_LAYOUTS:
-        raise ValueError(f"more than {MAX_HEADER_LAYOUTS} header layouts in one landing")
-    return {row.line: (next(csv.reader([row.line])) if row.line else []) for row in lines}
+def common_header(records: DataFrame) -> list[str] | None:
+    """The column names of the header that all files share, or None if they differ or there is no
+    file. At most two short strings come back, whatever the number of files."""
+    lines = records.where(F.col("line_no") == 1).select("line").distinct().limit(2).collect()
+    if len(lines) != 1:
+        return None
+    return next(csv.reader([lines[0].line])) if lines[0].line else []
 
 
 def parse_records(
@@ -63,34 +54,20 @@ def parse_records(
     missing trailing fields are NULL and surplus fields are dropped. ``types`` maps columns to
     Spark types; other columns keep the exact field text."""
     types = dict(types or {})
-    layouts = header_layouts(records)
     body = records.where(F.col("line_no") > 1)
-    if not layouts:
-        return body.select(*[F.lit(None).cast(types.get(c, "string")).alias(c) for c in columns])
-    width = max(max(len(h) for h in layouts.values()), 1)
-    fields = split_record(F.col("line"), width)
-
-    def pick(position: int | None) -> Column:
-        return F.get(F.col("_fields"), position) if position is not None else F.lit(None).cast("string")
-
-    if len(layouts) == 1:
-        header = next(iter(layouts.values()))
-        picked = {c: pick(header.index(c) if c in header else None) for c in columns}
-        parsed = body.select(fields.alias("_fields"))
+    header = common_header(records)
+    if header is not None:
+        parsed = body.select(split_record(F.col("line"), max(len(header), 1)).alias("_fields"))
+        picked = {c: F.get("_fields", header.index(c)) if c in header else F.lit(None).cast("string") for c in columns}
     else:
-        # Files disagree on the header: tag each record with its file's layout. The tag table
-        # has one row per file and is broadcast when its size allows.
-        headers = list(layouts.items())
-        header_of = F.create_map(*[x for i, (line, _) in enumerate(headers) for x in (F.lit(line), F.lit(i))])
-        heads = records.where(F.col("line_no") == 1).select("file", header_of[F.col("line")].alias("_layout"))
-        parsed = join_small(body, heads, "file", "left").select(fields.alias("_fields"), "_layout")
-        picked = {}
-        for c in columns:
-            expr = None
-            for i, (_, names) in enumerate(headers):
-                value = pick(names.index(c) if c in names else None)
-                expr = F.when(F.col("_layout") == i, value) if expr is None else expr.when(F.col("_layout") == i, value)
-            picked[c] = expr
+        # Files disagree on the header: each record meets its own file's names, one row per file,
+        # broadcast when their number allows.
+        heads = records.where(F.col("line_no") == 1)
+        width = heads.agg(F.max(count_fields(F.col("line")))).first()[0] or 1
+        names = heads.select("file", split_record(F.col("line"), width).alias("_names"))
+        parsed = join_small(body, names, "file", "left").select(split_record(F.col("line"), width).alias("_fields"), "_names")
+        places = {c: F.array_position("_names", F.lit(c)).cast("int") for c in columns}
+        picked = {c: F.when(place > 0, F.get("_fields", place - 1)) for c, place in places.items()}
     return parsed.select(*[typed(picked[c], types.get(c, "string")).alias(c) for c in columns])
 
 
@@ -102,12 +79,10 @@ def malformed_records(records: DataFrame) -> DataFrame:
     count is a constant and no shuffle is needed; otherwise the header counts (one row per
     file) are broadcast to the records when their size allows, so a file holding a large share
     of the records is never gathered into one task."""
-    layouts = header_layouts(records)
+    header = common_header(records)
     body = records.where(F.col("line_no") > 1).select("file", "line_no", count_fields(F.col("line")).alias("fields"))
-    if len(layouts) == 1:
-        line = next(iter(layouts))
-        expected = F.lit(len(layouts[line]) if line else 1).cast("int")
-        counted = body.withColumn("expected", expected)
+    if header is not None:
+        counted = body.withColumn("expected", F.lit(max(len(header), 1)).cast("int"))
     else:
         heads = records.where(F.col("line_no") == 1).select("file", count_fields(F.col("line")).alias("expected"))
         counted = join_small(body, heads, "file", "inner")

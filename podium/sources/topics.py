@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,11 +87,23 @@ def read_messages_batch(spark: SparkSession, topic: Topic) -> DataFrame:
     raise ValueError(f"unknown topic format {topic.format!r}")
 
 
+def next_offset(spark: SparkSession, topic: Topic) -> int:
+    """The first offset above all on a folder topic; 0 while nothing has been written to it."""
+    try:
+        highest = read_messages_batch(spark, topic).agg(F.max("offset")).first()[0]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    return 0 if highest is None else highest + 1
+
+
 def write_messages(messages: DataFrame, topic: Topic) -> None:
     """Appends a bounded frame of ``key, value`` messages (text or binary) to a topic.
 
     Kafka assigns partitions and offsets. A folder topic records the writing task as the
-    partition and a per-task increasing number as the offset, and the write time."""
+    partition, the write time, and as the offset a number that rises within the task from above
+    all offsets already on the topic, so that partition and offset identify a record."""
     if topic.format == "kafka":
         (
             messages.select(F.col("key"), F.col("value"))
@@ -101,13 +114,14 @@ def write_messages(messages: DataFrame, topic: Topic) -> None:
         )
         return
     if topic.format == "files":
+        within_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
         (
             messages.select(
                 F.col("key").cast("binary").alias("key"),
                 F.col("value").cast("binary").alias("value"),
                 F.lit(topic.name).alias("topic"),
                 F.spark_partition_id().alias("partition"),
-                F.monotonically_increasing_id().alias("offset"),
+                (within_task + F.lit(next_offset(messages.sparkSession, topic)).cast("long")).alias("offset"),
                 F.current_timestamp().alias("timestamp"),
                 F.lit(0).alias("timestampType"),
             )
