@@ -9,16 +9,19 @@ topics, tables or checkpoints do so in a fresh folder under the session's checkp
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.messages import encode_rows
 from podium.operators.cleaning import coerce_numeric, deduplicate, normalize_strings, rejected, rename_conflicts
+from podium.operators import history
 from podium.operators.quality import all_null, out_of_order, parse_outcomes, repeated_keys, repeats, unmatched
 from podium.operators.stats import heavy_keys, join_dimension, means_over_join
 from podium.plans import lake, stream
 from podium.sources.lake import preview, read_layer, write_layer
-from podium.sources.landed import malformed_records
+from podium.sources.landed import malformed_records, table_records
 from podium.sources.tables import Table, append_table, read_table
 from podium.sources.topics import Topic, as_text, read_messages, read_messages_batch
 from podium.spec import RESULTS_TOPIC, STATS_COLUMNS, STATS_SCHEMA, STATS_TOPIC, STREAM_STATS, StatsSpec
@@ -127,6 +130,45 @@ def group_means_by_sport_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
     return means_over_join(results, rename_conflicts(bio, results, ["athlete_id"], "bio_"), spec)
 
 
+def _gold_layer(spark: SparkSession, gold: DataFrame, name: str) -> DataFrame:
+    root = new_workspace(spark, "lake")
+    write_layer(gold, root, "gold", name)
+    return read_layer(spark, root, "gold", name)
+
+
+def medal_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Medals per country at every edition of the Games, ranked; written as gold."""
+    return _gold_layer(spark, history.medal_table(lake.silver(table(spark, tables_dir, RESULTS))), "medal_table")
+
+
+def athlete_careers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games, years, sports and medals of every athlete with a result; written as gold."""
+    return _gold_layer(spark, history.athlete_careers(*_silver_pair(spark, tables_dir)), "athlete_careers")
+
+
+def body_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How height and weight changed per decade, for each sport and sex."""
+    return history.body_trends(join_results_to_bio(spark, tables_dir))
+
+
+def lake_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every landed CSV record went on its way to the gold join, per table."""
+    records, root = table(spark, tables_dir, "landed_csv"), new_workspace(spark, "lake")
+    for name in (BIO, RESULTS):
+        write_layer(lake.silver(lake.bronze_from_records(records, name)), root, "silver", name)
+    layers = {name: read_layer(spark, root, "silver", name) for name in (BIO, RESULTS)}
+    parts = []
+    for name, other in ((BIO, RESULTS), (RESULTS, BIO)):
+        own = table_records(records, name)
+        landed = F.count_if(F.col("line_no") != 1)
+        counts = {"files": own.agg(F.count_distinct("file")), "landed": own.agg(landed), "malformed": malformed_records(own).agg(F.count("*"))}
+        counts |= {"silver": layers[name].agg(F.count("*")), "unmatched": unmatched(layers[name], layers[other], "athlete_id").agg(F.count("*"))}
+        parts += [rows.toDF("n").select(F.lit(name).alias("table_name"), F.lit(count).alias("count"), "n") for count, rows in counts.items()]
+    found = reduce(DataFrame.union, parts).groupBy("table_name").pivot("count", ["files", "landed", "malformed", "silver", "unmatched"]).agg(F.sum("n"))
+    copies, matched = F.col("landed") - F.col("silver"), F.col("silver") - F.col("unmatched")
+    return found.select("table_name", "files", "landed", "malformed", copies.alias("copies"), "unmatched", matched.alias("matched"))
+
+
 def preview_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty rows of the athlete bio table, printed at full width."""
     return preview(table(spark, tables_dir, BIO))
