@@ -84,18 +84,22 @@ def _anchors(length: int):
 
 
 def _around(length: int):
-    """The stretches of text around the marked anchors of each document."""
+    """The stretches of text around the marked anchors of each document, with the number of groups
+    that each anchor's stretches are spread over."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
             data, offsets = text_bytes(piece.column(1))
             anchor, first, last = stretches(data, offsets, length)
-            marked = np.flatnonzero(np.isin(anchor, np.unique(piece.column(2).flatten().to_numpy()).view(np.uint64)))
+            marks, groups = (column.to_numpy() for column in piece.column(2).flatten().flatten())
+            known, row = np.unique(marks.view(np.uint64), return_index=True)
+            place = np.minimum(np.searchsorted(known, anchor), len(known) - 1)
+            marked = np.flatnonzero(known[place] == anchor)
             rows = np.searchsorted(offsets, first[marked], side="right") - 1
             whole = data.tobytes()
             texts = [whole[low : high + length] for low, high in zip(first[marked].tolist(), last[marked].tolist(), strict=True)]
-            columns = [piece.column(0).take(pa.array(rows)), pa.array(anchor[marked].view(np.int64)), pa.array(first[marked] - offsets[rows]), pa.array(texts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "anchor", "start", "stretch"])
+            columns = [piece.column(0).take(pa.array(rows)), pa.array(anchor[marked].view(np.int64)), pa.array(first[marked] - offsets[rows]), pa.array(texts, pa.binary()), pa.array(groups[row[place[marked]]])]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "anchor", "start", "stretch", "groups"])
 
     return cut
 
@@ -185,14 +189,14 @@ def without_repeats(documents: DataFrame, *, id: str = "doc_id", text: str = "te
 
     anchors = rest.mapInArrow(_anchors(length), "id long, anchor long")
     crowds = saved(anchors.groupBy("anchor").agg(F.count("*").alias("members")).where("members > 1"), "anchors")
-    marks = anchors.join(crowds.select("anchor"), "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
+    spread = crowds.select("anchor", F.ceil(F.col("members") / CROWD).alias("groups"))
+    marks = anchors.join(spread, "anchor").groupBy("id").agg(F.collect_set(F.struct("anchor", "groups")).alias("anchors"))
     marked = rest.join(marks, "id").select("id", "text", "anchors")
-    around = marked.mapInArrow(_around(length), "id long, anchor long, start long, stretch binary")
-    around = around.join(crowds, "anchor").withColumn("groups", F.ceil(F.col("members") / CROWD))
+    around = marked.mapInArrow(_around(length), "id long, anchor long, start long, stretch binary, groups long")
     buckets = crowds.agg(F.sum("members")).first()[0] or 0
     bucket = F.pmod("anchor", F.lit(buckets // 20_000 + 1))
     own = F.when(F.col("groups") > 1, F.struct("anchor", F.pmod(F.xxhash64("id"), "groups").alias("part"))).otherwise(F.struct(bucket.alias("anchor"), F.lit(-1).cast("long").alias("part")))
-    found = around.withColumn("group", own).groupBy("group").applyInArrow(_compare(length), "id long, start long, stop long, string long")
+    found = around.select(own.alias("group"), "id", "start", "stretch", "groups").groupBy("group").applyInArrow(_compare(length), "id long, start long, stop long, string long")
     found = saved(found, "found")
 
     single = found.where("string is not null")
