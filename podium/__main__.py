@@ -9,7 +9,8 @@
 
 Kafka replaces a ``--topic-dir`` with ``--kafka-servers`` (and ``--kafka-option key=value`` for
 security settings); a JDBC table replaces ``--stats-table``'s catalog table with ``--jdbc-url``
-(and ``--jdbc-option key=value``). Settings such as passwords can be given as ``key=env:NAME``
+(and ``--jdbc-option key=value``). With ``--jdbc-url``, ``--facts`` and ``--bio`` name database tables,
+read in parallel key ranges (``--range-column``, ``--range-lower``, ``--range-upper``, ``--ranges``). Settings such as passwords can be given as ``key=env:NAME``
 to read them from the environment instead of the command line.
 """
 
@@ -19,12 +20,12 @@ import argparse
 import os
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from podium.plans import lake, stream
-from podium.sources.tables import Table
+from podium.sources.tables import Table, read_by_ranges
 from podium.sources.topics import Topic
-from podium.spec import RESULTS_TOPIC, STATS_TABLE, STATS_TOPIC, STREAM_STATS
+from podium.spec import RESULTS_TOPIC, STATS_TABLE, STATS_TOPIC
 from podium.streaming.sinks import console_sink
 
 
@@ -46,6 +47,22 @@ def _topic(args, name: str, folder: str | None) -> Topic:
     return Topic.files(name, folder)
 
 
+def _add_source(parser: argparse.ArgumentParser, option: str, range_column: str) -> None:
+    parser.add_argument(option, required=True, help="Parquet path, or a table name with --jdbc-url")
+    parser.add_argument("--range-column", default=range_column, help="whole-number column that splits a database read")
+    parser.add_argument("--range-lower", type=int, help="where the ranges start (default: the column's minimum)")
+    parser.add_argument("--range-upper", type=int, help="where the ranges end (default: the column's maximum)")
+    parser.add_argument("--ranges", type=int, default=10, help="database connections reading at once")
+
+
+def _source(spark: SparkSession, args, name: str) -> DataFrame:
+    """A table of the source database, or a Parquet folder."""
+    if not args.jdbc_url:
+        return spark.read.parquet(name)
+    table = Table.jdbc(args.jdbc_url, name, **_pairs(args.jdbc_option))
+    return read_by_ranges(spark, table, args.range_column, args.range_lower, args.range_upper, args.ranges)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="podium", description="Athlete statistics jobs on Spark.")
     parser.add_argument("--kafka-servers")
@@ -60,11 +77,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--root", required=True)
 
     p = jobs.add_parser("publish", help="publish the results table as keyed JSON messages")
-    p.add_argument("--facts", required=True)
+    _add_source(p, "--facts", "result_id")
     p.add_argument("--topic-dir")
 
     p = jobs.add_parser("stream", help="running statistics to a topic and a table, until stopped")
-    p.add_argument("--bio", required=True, help="Parquet path, or a table name with --jdbc-url")
+    _add_source(p, "--bio", "athlete_id")
     p.add_argument("--topic-dir")
     p.add_argument("--stats-topic-dir")
     p.add_argument("--stats-table", default=STATS_TABLE)
@@ -74,7 +91,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--max-per-trigger", type=int)
     p.add_argument(
         "--hot-athlete", action="append", type=int,
-        help="athlete id to spread over join tasks; without any, a dimension small enough is broadcast",
+        help="athlete id to spread over join tasks; without any, heavy athletes are looked up on the topic, "
+        "or a small bio that cannot change during the run is sent to every task",
     )
     p.add_argument("--available-now", action="store_true", help="process what is on the topic, then stop")
     p.add_argument(
@@ -99,29 +117,29 @@ def main(argv: list[str] | None = None) -> None:
             raise SystemExit("give --records or --csv")
         lake.run_lake(spark, landing, args.root)
     elif args.job == "publish":
-        stream.publish_table(spark.read.parquet(args.facts), _topic(args, RESULTS_TOPIC, args.topic_dir))
+        stream.publish_table(_source(spark, args, args.facts), _topic(args, RESULTS_TOPIC, args.topic_dir))
     elif args.job == "stream":
+        bio = _source(spark, args, args.bio)
         if args.jdbc_url:
-            bio = spark.read.jdbc(args.jdbc_url, args.bio, properties=_pairs(args.jdbc_option))
             table = Table.jdbc(args.jdbc_url, args.stats_table, **_pairs(args.jdbc_option))
         else:
-            bio = spark.read.parquet(args.bio)
             table = Table.catalog(args.stats_table, args.stats_table_path)
         sink = stream.stats_sinks(_topic(args, STATS_TOPIC, args.stats_topic_dir), table)
-        needed = [STREAM_STATS.on, *STREAM_STATS.dim_keys, *STREAM_STATS.measures]
-        small = not args.hot_athlete and stream.dimension_fits_broadcast(bio, needed)
+        results = _topic(args, RESULTS_TOPIC, args.topic_dir)
+        join = {"hot_keys": args.hot_athlete}
+        if not args.hot_athlete:
+            join = stream.safe_join(spark, results, bio, args.cache_dimension or args.available_now, args.rule)
         query = stream.stream_stats(
             spark,
-            _topic(args, RESULTS_TOPIC, args.topic_dir),
+            results,
             bio,
             sink,
             args.checkpoint,
             rule=args.rule,
             max_per_trigger=args.max_per_trigger,
-            hot_keys=args.hot_athlete,
-            broadcast_dim=small,
             available_now=args.available_now,
             cache_dimension=args.cache_dimension,
+            **join,
         )
         query.awaitTermination()
     elif args.job == "read-stats":

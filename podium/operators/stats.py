@@ -47,16 +47,19 @@ def salted_join(
     dim: DataFrame,
     on: str,
     hot_keys: list,
-    buckets: int = 16,
+    buckets: int | None = None,
     spread_by: list[str] | None = None,
 ) -> DataFrame:
-    """Inner join on ``on`` that spreads each hot key over ``buckets`` join tasks.
+    """Inner join on ``on`` that spreads each hot key over ``buckets`` join tasks, by default as
+    many as the shuffle has partitions.
 
     A fact row with a hot key gets a bucket from a hash of ``spread_by`` (columns that tell
     records apart, such as a message's partition and offset, so copies spread too); the
     dimension rows of hot keys are repeated once per bucket and all other rows keep bucket 0.
     Every (fact, dimension) pair still meets exactly once. The dimension grows by the hot keys'
     rows times the bucket count, a bound the caller sets through ``hot_keys``."""
+    if buckets is None:
+        buckets = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if not hot_keys or buckets <= 1:
         return join_dimension(fact, dim, on)
     hot = quoted(on).isin(hot_keys)
@@ -102,7 +105,7 @@ def enrich_stream(
     dim: DataFrame,
     on: str,
     hot_keys: list | None = None,
-    buckets: int = 16,
+    buckets: int | None = None,
     spread_by: list[str] | None = None,
     broadcast_dim: bool = False,
 ) -> DataFrame:
@@ -133,7 +136,7 @@ def group_means(
     )
 
 
-def means_over_join(fact: DataFrame, dim: DataFrame, spec: StatsSpec) -> DataFrame:
+def means_over_join(fact: DataFrame, dim: DataFrame, spec: StatsSpec, rows: str | None = None) -> DataFrame:
     """The means of ``group_means(join_dimension(fact, dim, spec.on), ...)``, planned for skew.
 
     Both sides are collapsed before the join. Facts become one row per (key, fact-side group)
@@ -141,7 +144,8 @@ def means_over_join(fact: DataFrame, dim: DataFrame, spec: StatsSpec) -> DataFra
     aggregations inside the map tasks, so a key holding a large share of either side reaches
     the join as a handful of rows. The mean over the joined rows is then
     ``sum(results * sum) / sum(results * count)`` (NaN and infinities propagate as in a plain
-    mean; a group where nothing parses is NULL)."""
+    mean; a group where nothing parses is NULL). ``rows`` names a further column with the
+    number of joined rows."""
     weights = (
         fact.where(quoted(spec.on).isNotNull())
         .groupBy(quoted(spec.on), *[quoted(k) for k in spec.fact_keys])
@@ -154,6 +158,8 @@ def means_over_join(fact: DataFrame, dim: DataFrame, spec: StatsSpec) -> DataFra
         total = F.sum(F.col(f"__sum_{m}") * n)
         count = F.sum(F.col(f"__count_{m}") * n)
         means.append(F.when(count > 0, total / count).alias(spec.mean_name(m)))
+    if rows:
+        means.append(F.sum(F.col("__rows") * n).alias(rows))
     return joined.groupBy(*[quoted(k) for k in spec.keys]).agg(*means)
 
 
@@ -164,8 +170,9 @@ def stamped(df: DataFrame, as_of: dt.datetime | None = None, name: str = "timest
 
 def measure_totals(dim: DataFrame, spec: StatsSpec) -> DataFrame:
     """The dimension collapsed to one row per (key, dimension-side group) with the sum and the
-    count of each parsed measure (``__sum_<m>``, ``__count_<m>``): a partial aggregation, so a
-    key with many dimension rows becomes one row before any join."""
+    count of each parsed measure (``__sum_<m>``, ``__count_<m>``) and the number of rows
+    (``__rows``): a partial aggregation, so a key with many dimension rows becomes one row before
+    any join."""
     schema = dim.schema
     parsed = dim.select(
         quoted(spec.on),
@@ -175,6 +182,7 @@ def measure_totals(dim: DataFrame, spec: StatsSpec) -> DataFrame:
     return parsed.groupBy(quoted(spec.on), *[quoted(k) for k in spec.dim_keys]).agg(
         *[F.sum(quoted(m)).alias(f"__sum_{m}") for m in spec.measures],
         *[F.count(quoted(m)).alias(f"__count_{m}") for m in spec.measures],
+        F.count(F.lit(1)).alias("__rows"),
     )
 
 

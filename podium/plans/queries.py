@@ -19,7 +19,7 @@ from podium.operators.cleaning import coerce_numeric, deduplicate, normalize_str
 from podium.operators import history
 from podium.operators.quality import all_null, out_of_order, parse_outcomes, repeated_keys, repeats, unmatched
 from podium.operators.stats import heavy_keys, join_dimension, means_over_join
-from podium.plans import lake, stream
+from podium.plans import lake, reports, stream
 from podium.sources.lake import preview, read_layer, write_layer
 from podium.sources.landed import malformed_records, table_records
 from podium.sources.tables import Table, append_table, read_table
@@ -448,3 +448,12 @@ def athlete_stats_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     # scan of their key column instead of decoding the topic.
     _, stats_table = run_stats_stream(spark, results_topic, table(spark, tables_dir, BIO), work, hot_from=facts)
     return final_snapshot(spark, stats_table)
+
+
+def daily_medal_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Medals per UTC day and athlete's country, counted from the results topic; a result that the
+    topic delivers several times counts once."""
+    work = new_workspace(spark, "medals")
+    source = topic_of(tables_dir, "result_messages", RESULTS_TOPIC)
+    ledger = reports.record_medals(spark, source, f"{work}/ledger", f"{work}/checkpoint")
+    return reports.medals_by_day(ledger, table(spark, tables_dir, BIO))

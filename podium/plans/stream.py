@@ -20,7 +20,7 @@ from podium.functions.messages import decode_messages, encode_keyed
 from podium.operators.cleaning import validated
 from podium.operators.stats import enrich_stream, frame_bytes, heavy_keys, measure_totals, running_means_of_totals
 from podium.sources.tables import Table
-from podium.sources.topics import Topic, read_messages, write_messages
+from podium.sources.topics import Topic, read_messages, read_messages_batch, write_messages
 from podium.spec import EVENT_SCHEMA, STATS_COLUMNS, STATS_SCHEMA, STREAM_STATS, StatsSpec
 from podium.streaming.sinks import Sink, drain, emit_snapshots, fan_out, table_sink, topic_sink
 
@@ -116,6 +116,17 @@ def hot_athletes(messages: DataFrame, share: float = 0.01, rule: str = "strip")
     return heavy_keys(decode_events(messages, rule), "athlete_id", share, total=messages.count())
 
 
+def safe_join(spark: SparkSession, topic: Topic, bio: DataFrame, fixed: bool, rule: str = "strip") -> dict:
+    """How a statistics stream should join its dimension, as arguments of ``stream_stats``.
+
+    A dimension is shipped to every task only if it is small and ``fixed``: computed once, or read
+    by a run that stops by itself. One that is read again for months may outgrow any size checked
+    at the start, so it is joined by a shuffle that spreads the athletes found heavy on the topic."""
+    if fixed and dimension_fits_broadcast(bio, [STREAM_STATS.on, *STREAM_STATS.dim_keys, *STREAM_STATS.measures]):
+        return {"broadcast_dim": True}
+    return {"hot_keys": hot_athletes(read_messages_batch(spark, topic), rule=rule)}
+
+
 def stats_sinks(stats_topic: Topic, stats_table: Table, batch_id_column: str | None = None) -> Sink:
     """Each snapshot to the statistics topic as keyless JSON, then appended to the table."""
     return fan_out(topic_sink(stats_topic), table_sink(stats_table, batch_id_column))
