@@ -12,11 +12,21 @@ from pyspark.sql import functions as F
 from podium.workspace import new_workspace
 
 
+#: Whether Spark deletes a query's shuffle files as soon as the query ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(frame: DataFrame, name: str) -> DataFrame:
     """Writes a table to the shared folder and reads it back: later steps neither repeat the
-    work nor depend on the executors that did it."""
+    work nor depend on the executors that did it. What was shuffled for it is deleted at once."""
     path = f"{new_workspace(frame.sparkSession, 'llm')}/{name}"
-    frame.write.parquet(path)
+    settings = frame.sparkSession.conf
+    before = settings.get(_CLEANUP)
+    settings.set(_CLEANUP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        settings.set(_CLEANUP, before)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
