@@ -14,3 +14,8 @@ def stamp(as_of: dt.datetime | None = None) -> Column:
     if as_of is None:
         return F.current_timestamp()
     return F.lit(as_of).cast("timestamp")
+
+
+def utc_day(moment: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.measures import to_measure
@@ -186,6 +186,30 @@ def measure_totals(dim: DataFrame, spec: StatsSpec) -> DataFrame:
     )
 
 
+#: The days on which a row of a dimension with a history stands: the first (NULL: from the start) and
+#: the one on which something else replaces it (NULL: none so far).
+PERIOD = ("valid_from", "valid_until")
+
+
+def with_history(dim: DataFrame, changes: DataFrame, on: str, changed_on: str) -> DataFrame:
+    """Every row that a dimension has held, with its ``PERIOD``. ``changes`` has the dimension's
+    columns and the day from which a record stands; a key's records of one day together replace all
+    that was held for the key before. A row without a key is left out. Only the distinct
+    days of each key are put in order, so a key with many rows doesn't gather them in one task."""
+    start, end = PERIOD
+    rows = dim.withColumn(start, F.lit(None).cast("date")).unionByName(changes.withColumnRenamed(changed_on, start))
+    following = F.lead(start).over(Window.partitionBy(quoted(on)).orderBy(F.asc_nulls_first(start)))
+    days = rows.select(quoted(on), start).distinct().withColumn(end, following)
+    same = (F.col(f"row.`{on}`") == F.col(f"days.`{on}`")) & F.col(f"row.{start}").eqNullSafe(F.col(f"days.{start}"))
+    return rows.alias("row").join(days.alias("days"), same).select("row.*", f"days.{end}")
+
+
+def stands_on(day: Column) -> Column:
+    """Whether a row with a ``PERIOD`` stands on the day; without a day, only one never replaced."""
+    start, end = (F.col(name) for name in PERIOD)
+    return (start.isNull() | F.coalesce(start <= day, end.isNull())) & (end.isNull() | F.coalesce(day < end, F.lit(False)))
+
+
 def running_means_of_totals(joined: DataFrame, spec: StatsSpec) -> DataFrame:
     """Running means over events joined to ``measure_totals``: the state holds, per group, the
     summed measure totals and counts; the means are a projection after the aggregate, and the

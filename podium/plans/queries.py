@@ -18,7 +18,7 @@ from podium.functions.messages import encode_rows
 from podium.operators.cleaning import coerce_numeric, deduplicate, normalize_strings, rejected, rename_conflicts
 from podium.operators import history
 from podium.operators.quality import all_null, out_of_order, parse_outcomes, repeated_keys, repeats, unmatched
-from podium.operators.stats import heavy_keys, join_dimension, means_over_join
+from podium.operators.stats import heavy_keys, join_dimension, means_over_join, with_history
 from podium.plans import lake, reports, stream
 from podium.sources.lake import preview, read_layer, write_layer
 from podium.sources.landed import malformed_records, table_records
@@ -437,6 +437,16 @@ def stream_athlete_stats_json_decode(spark: SparkSession, tables_dir: str) -> Da
     return final_snapshot(spark, stats_table)
 
 
+def stream_dimension_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running means while the bio changes: every event counts with its athlete's rows as they
+    stood on its day, whenever it is read; the final snapshot."""
+    work = new_workspace(spark, "stream")
+    source = topic_of(tables_dir, "result_messages", RESULTS_TOPIC)
+    bio = with_history(table(spark, tables_dir, BIO), table(spark, tables_dir, "athlete_bio_changes"), "athlete_id", "changed_on")
+    _, stats_table = run_stats_stream(spark, source, bio, work)
+    return final_snapshot(spark, stats_table)
+
+
 def athlete_stats_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The streaming job end to end: publish the results to the results topic, then keep
     running means sent to both sinks; returns the final snapshot."""

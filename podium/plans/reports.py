@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.messages import encode_keyed
+from podium.functions.stamp import utc_day
 from podium.functions.text import normalize_text
 from podium.operators.cleaning import normalize_strings, rename_conflicts
 from podium.operators.stats import means_over_join
@@ -35,9 +36,8 @@ def medals_by_day(ledger: DataFrame, bio: DataFrame) -> DataFrame:
     country of its athlete, and for none (NULL) if the athlete is unknown."""
     position = F.when(F.col("key").isNull(), F.struct("partition", "offset"))
     results = ledger.groupBy("key", "value", position.alias("position"), "athlete_id", "medal").agg(F.min("timestamp").alias("won"))
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("won") / 86400).cast("int"))
     # An athlete's results become a few rows before they meet the countries.
-    totals = results.groupBy(day.alias("day"), F.col("athlete_id").cast("long").alias("athlete_id")).agg(
+    totals = results.groupBy(utc_day(F.col("won")).alias("day"), F.col("athlete_id").cast("long").alias("athlete_id")).agg(
         *[F.count_if(F.col("medal") == medal).alias(medal) for medal in MEDALS])
     countries = normalize_strings(bio.select("athlete_id", "country_noc")).distinct()
     return totals.join(countries, "athlete_id", "left").groupBy("day", "country_noc").agg(*[F.sum(medal).alias(medal) for medal in MEDALS])

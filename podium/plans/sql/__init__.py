@@ -7,7 +7,7 @@ from __future__ import annotations
 from importlib import resources
 
 # Queries whose results carry a computation time the statement cannot reproduce.
-STAMPED = ("gold_avg_stats", "stream_athlete_stats", "stream_athlete_stats_json_decode", "athlete_stats_stream_job")
+STAMPED = ("gold_avg_stats", "stream_athlete_stats", "stream_athlete_stats_json_decode", "athlete_stats_stream_job", "stream_dimension_refresh")
 
 
 def statement_names() -> list[str]:

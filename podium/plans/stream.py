@@ -9,6 +9,7 @@ and appended to the statistics table. A reader drains the statistics topic back
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from podium.functions.messages import decode_messages, encode_keyed
+from podium.functions.stamp import utc_day
 from podium.operators.cleaning import validated
-from podium.operators.stats import enrich_stream, frame_bytes, heavy_keys, measure_totals, running_means_of_totals
+from podium.operators.stats import (
+    PERIOD, enrich_stream, frame_bytes, heavy_keys, measure_totals, running_means_of_totals, stands_on)
 from podium.sources.tables import Table
 from podium.sources.topics import Topic, read_messages, read_messages_batch, write_messages
 from podium.spec import EVENT_SCHEMA, STATS_COLUMNS, STATS_SCHEMA, STREAM_STATS, StatsSpec
@@ -84,18 +87,22 @@ def stats_query(
     """Running means over the event stream joined to the validated bio, in the statistics
     column order. The bio is collapsed to measure sums and counts per (athlete, sex, country)
     before the join, so each event meets one row per distinct group of its athlete instead of
-    one per bio copy; the means equal those over the joined bio rows.
+    one per bio copy; the means equal those over the joined bio rows. A bio with a history (see
+    ``with_history``) meets each event as it stood on the UTC day of the event's ``timestamp``.
 
     By default the dimension is re-evaluated on every micro-batch, so its changes reach later
     events. ``cache_dimension`` computes the collapsed dimension once, kept in memory and on
     disk, and reuses it: cheaper per micro-batch, but later changes are not seen."""
-    totals = measure_totals(stream_dimension(bio), spec)
+    dated = set(PERIOD) <= set(bio.columns)
+    totals = measure_totals(stream_dimension(bio), replace(spec, dim_keys=(*spec.dim_keys, *PERIOD)) if dated else spec)
     if cache_dimension:
         totals = totals.persist(StorageLevel.MEMORY_AND_DISK)
         totals.count()
     keyed = events.withColumn(spec.on, F.col(spec.on).cast(totals.schema[spec.on].dataType))
     spread = [c for c in POSITION if c in events.columns] or None
     joined = enrich_stream(keyed, totals, spec.on, hot_keys=hot_keys, spread_by=spread, broadcast_dim=broadcast_dim)
+    if dated:
+        joined = joined.where(stands_on(utc_day(F.col("timestamp"))))
     return running_means_of_totals(joined, spec).select(*STATS_COLUMNS)
 
 
@@ -150,7 +157,7 @@ def stream_stats(
     holds one. ``bio`` is the dimension as read from its source; it is re-evaluated each
     micro-batch. ``broadcast_dim`` ships it to every task (see ``dimension_fits_broadcast``);
     otherwise ``hot_keys`` (see ``hot_athletes``) are spread over several join tasks."""
-    events = decode_events(read_messages(spark, topic, "earliest", max_per_trigger), rule, keep=POSITION)
+    events = decode_events(read_messages(spark, topic, "earliest", max_per_trigger), rule, keep=(*POSITION, "timestamp"))
     query = stats_query(events, bio, spec, hot_keys, broadcast_dim, cache_dimension)
     return emit_snapshots(query, sink, checkpoint, available_now=available_now)
 

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("athlete_bio", "athlete_event_results", "result_messages", "stat_messages", "landed_csv")
+TABLES = ("athlete_bio", "athlete_event_results", "result_messages", "stat_messages", "landed_csv", "athlete_bio_changes")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

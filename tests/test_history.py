@@ -1,8 +1,10 @@
 """The tables over the Games' history, with hand-written results. All rows are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from podium.operators.history import athlete_careers, body_trends, medal_table
+from podium.operators.stats import stands_on, with_history
 from podium.plans import queries
 
 RESULTS = "athlete_id long, edition string, country_noc string, sport string, event string, medal string, is_team_sport boolean"
@@ -34,3 +36,20 @@ def test_every_landed_record_is_accounted_for(spark, data_dir, folder):
     rows = queries.lake_load_audit(spark, f"{data_dir}/{folder}").collect()
     assert sorted(row["table_name"] for row in rows) == ["athlete_bio", "athlete_event_results"]
     assert all(row["landed"] == row["copies"] + row["unmatched"] + row["matched"] and row["files"] for row in rows)
+
+
+def test_each_day_sees_the_rows_that_stood_on_it(spark):
+    schema = "id long, height string"
+    rows = spark.createDataFrame([(1, "old"), (1, "old"), (2, "kept"), (None, "no key")], schema)
+    changes = spark.createDataFrame(
+        [(1, "first", "2024-08-01"), (1, "other", "2024-08-01"), (1, None, "2024-08-03"), (3, "new", "2024-08-02")],
+        f"{schema}, day string").withColumn("day", F.col("day").cast("date"))
+    dated = with_history(rows, changes, "id", "day")
+    assert dated.count() == 7  # a row without a key matches nothing and is left out
+    seen = {day: sorted(dated.where(stands_on(F.lit(day).cast("date"))).select("id", "height").collect(), key=str) for day in ("2024-07-31", "2024-08-01", "2024-08-02", "2024-08-04", None)}
+    now = [(1, None), (2, "kept"), (3, "new")]
+    assert {day: list(map(tuple, found)) for day, found in seen.items()} == {
+        "2024-07-31": [(1, "old"), (1, "old"), (2, "kept")],
+        "2024-08-01": [(1, "first"), (1, "other"), (2, "kept")],
+        "2024-08-02": [(1, "first"), (1, "other"), (2, "kept"), (3, "new")],
+        "2024-08-04": now, None: now}
