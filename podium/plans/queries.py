@@ -25,7 +25,7 @@ from podium.sources.landed import malformed_records, table_records
 from podium.sources.tables import Table, append_table, read_table
 from podium.sources.topics import Topic, as_text, read_messages, read_messages_batch
 from podium.spec import RESULTS_TOPIC, STATS_COLUMNS, STATS_SCHEMA, STATS_TOPIC, STREAM_STATS, StatsSpec
-from podium.streaming.sinks import console_sink, drain, fan_out, file_sink
+from podium.streaming.sinks import drain, fan_out, file_sink, log_sink
 from podium.workspace import new_workspace, table_name
 
 BIO = "athlete_bio"
@@ -321,10 +321,10 @@ def _empty_output(spark: SparkSession, schema, path: str) -> None:
     spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
 
-def _drain_to_files(spark: SparkSession, stream_df: DataFrame, work: str, rows: int | None = None) -> DataFrame:
+def _drain_to_files(spark: SparkSession, stream_df: DataFrame, work: str) -> DataFrame:
     out = f"{work}/rows"
     _empty_output(spark, stream_df.schema, out)
-    drain(stream_df, fan_out(console_sink(rows), file_sink(out)), f"{work}/checkpoint")
+    drain(stream_df, fan_out(log_sink(), file_sink(out)), f"{work}/checkpoint")
     return spark.read.schema(stream_df.schema).parquet(out)
 
 
@@ -332,7 +332,7 @@ def drain_result_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reads every record on the results topic, decodes it, prints it, then stops."""
     work = new_workspace(spark, "drain")
     messages = read_messages(spark, topic_of(tables_dir, "result_messages", RESULTS_TOPIC))
-    return _drain_to_files(spark, stream.decode_events(messages), work, rows=None)
+    return _drain_to_files(spark, stream.decode_events(messages), work)
 
 
 def read_stat_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -343,7 +343,7 @@ def read_stat_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream.read_stats(
         spark,
         topic_of(tables_dir, "stat_messages", STATS_TOPIC),
-        fan_out(console_sink(None), file_sink(out)),
+        fan_out(log_sink(), file_sink(out)),
         f"{work}/checkpoint",
     )
     return spark.read.schema(STATS_SCHEMA).parquet(out)

@@ -9,13 +9,16 @@ rows are identical to the first delivery and a reader drops them with a plain di
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from podium.functions.messages import encode_rows
+from podium.operators.cleaning import quoted
 from podium.sources.tables import Table, append_table
 from podium.sources.topics import Topic, write_messages
 
@@ -57,6 +60,28 @@ def console_sink(rows: int | None = 20, truncate: bool = False) -> Sink:
     return show
 
 
+def _print_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for line in batch.column(0).to_pylist():
+            sys.stdout.write(f"{line}\n")  # in one write, so that tasks don't cut into each other's lines
+            sys.stdout.flush()
+        yield batch.slice(0, 0)
+
+
+def log_sink() -> Sink:
+    """Prints every row of a micro-batch at full width, one line each, from the task that holds it:
+    to the executors' logs on a cluster, to standard error in a local session. No row passes the
+    driver; for a look in the terminal that started the job, use ``console_sink``."""
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"-------- batch {batch_id}: {' | '.join(batch.columns)}")
+        cells = [F.coalesce(quoted(name).cast("string"), F.lit("NULL")) for name in batch.columns]
+        lines = batch.select(F.concat_ws(" | ", *cells).alias("line"))
+        lines.mapInArrow(_print_lines, "line string").write.format("noop").mode("overwrite").save()
+
+    return show
+
+
 def fan_out(*sinks: Sink) -> Sink:
     """Sends each micro-batch to every sink in turn. The batch is computed once and kept
     (memory and disk) for the later sinks; the writes are not atomic across sinks."""

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+import subprocess
+import sys
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -107,3 +110,19 @@ def test_running_means_on_rows_and_on_totals_agree(spark):
     assert a.keys() == b.keys() == {("a", "m"), ("b", "f")}
     assert math.isnan(a[("a", "m")]) and math.isnan(b[("a", "m")])
     assert a[("b", "f")] is None and b[("b", "f")] is None
+
+
+def test_log_sink_prints_every_row_from_its_task(tmp_path):
+    """In a session of its own, whose output can be caught whole."""
+    program = """
+from pyspark.sql import SparkSession, functions as F
+from podium.streaming.sinks import log_sink
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false").getOrCreate()
+rows = spark.range(0, 500, 1, 4).select("id", F.when(F.col("id") % 2 == 0, F.repeat(F.lit("x"), 300)).alias("text"))
+log_sink()(rows, 7)
+"""
+    done = subprocess.run([sys.executable, "-c", program], capture_output=True, text=True, timeout=120, cwd=Path(__file__).parents[1])
+    lines = (done.stdout + done.stderr).splitlines()
+    assert done.returncode == 0 and "-------- batch 7: id | text" in lines
+    wanted = [f"{number} | {'NULL' if number % 2 else 'x' * 300}" for number in range(500)]
+    assert sorted(line for line in lines if line.split(" | ")[0].isdigit()) == sorted(wanted)
