@@ -17,8 +17,9 @@ from podium.llm.secrets import redacted, secret_spans
 from podium.llm.tables import light, saved
 from podium.llm.tokens import count_tokens, read_vocabulary
 
-#: Below this score a text resembles none of the known languages.
-LEAST_LANGUAGE_SCORE = 0.2
+#: With a smaller share of familiar trigrams a text is in none of the known languages. Texts in a
+#: known language that weren't learned from all had more.
+LEAST_FAMILIARITY = 0.55
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a recognisable language and notes the language of the others."""
     found = identify_languages(docs, fit_languages(docs), keep=tuple(docs.columns))
-    found = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    found = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("familiarity") >= LEAST_FAMILIARITY))
     return found.select([F.col("lang_pred").alias(name) if name == "lang" else F.col(f"row.`{name}`") for name in docs.columns])
 
 

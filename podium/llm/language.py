@@ -4,6 +4,9 @@ Two texts are similar in so far as they hold the same character n-grams of one t
 (presence, not counts). A bounded set of landmark texts stands for the kernel's feature space
 (Nystroem's method); one-versus-rest kernel ridge regression on it gives a value near 1 for a
 text's own language and near 0 for the others.
+
+These values only compare the known languages with each other. Whether a text is in any of them is
+told by its familiarity: the share of its trigrams that the landmarks of one language hold.
 """
 
 from __future__ import annotations
@@ -48,7 +51,7 @@ def _landmark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches, "text"):
         data, offsets = text_bytes(piece.column(1))
         sets = [np.unique(np.concatenate(_codes(data[low:high]))).tolist() for low, high in zip(offsets[:-1], offsets[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([pa.array(sets, pa.list_(pa.int32()))], ["codes"])
+        yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(sets, pa.list_(pa.int32()))], ["lang", "codes"])
 
 
 class Model(NamedTuple):
@@ -61,6 +64,8 @@ class Model(NamedTuple):
     landmarks: np.ndarray
     whitening: np.ndarray
     weights: np.ndarray
+    #: For each language, which of the landmarks' n-grams its own landmarks hold; the last place is for all others.
+    held: np.ndarray
 
     def features(self, texts: pa.Array) -> np.ndarray:
         data, offsets = text_bytes(texts)
@@ -73,6 +78,19 @@ class Model(NamedTuple):
         kernel = (present @ self.landmarks) / size
         return np.hstack([kernel @ self.whitening, np.ones((len(texts), 1), np.float32)])
 
+    def familiarity(self, texts: pa.Array) -> np.ndarray:
+        """For each text, the largest share of its trigrams with a letter that one language's landmarks hold."""
+        data, offsets = text_bytes(texts)
+        # Two spaces after each text keep its last trigrams apart from the next text.
+        data = np.insert(data, np.repeat(offsets[1:], 2), 32)
+        rows = np.repeat(np.arange(len(texts)), np.diff(offsets) + 2)
+        codes = _codes(data)[0]
+        rows, places = rows[codes > 0], self.place[codes[codes > 0]]
+        most = np.zeros(len(texts))
+        for held in self.held:
+            most = np.maximum(most, np.bincount(rows[held[places]], minlength=len(texts)))
+        return most / np.maximum(np.bincount(rows, minlength=len(texts)), 1)
+
 
 def _by_language(rows: DataFrame, counts: dict[str, int], wanted: int) -> DataFrame:
     """About ``wanted`` rows of each language, chosen by a hash of their key."""
@@ -89,19 +107,22 @@ def fit_languages(documents: DataFrame, *, id: str = "doc_id", text: str = "text
     counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
-        return Model([], np.zeros(_CODES, np.int32), np.zeros((0, 1), np.float32), np.zeros((1, 1), np.float32), np.zeros((2, 0)))
-    chosen = _by_language(known, counts, landmarks).select("id", "text").mapInArrow(_landmark, "codes array<int>").collect()
+        return Model([], np.zeros(_CODES, np.int32), np.zeros((0, 1), np.float32), np.zeros((1, 1), np.float32), np.zeros((2, 0)), np.zeros((0, 1), bool))
+    chosen = _by_language(known, counts, landmarks).select("lang", "text").mapInArrow(_landmark, "lang string, codes array<int>").collect()
+    owners = [languages.index(row["lang"]) for row in chosen if row["codes"]]
     chosen = [np.array(row["codes"], np.int32) for row in chosen if row["codes"]]
     grams = np.unique(np.concatenate([np.zeros(1, np.int32), *chosen]))
     place = np.full(_CODES, len(grams), np.int32)
     place[grams] = np.arange(len(grams))
     presence = np.zeros((len(grams), max(len(chosen), 1)), np.float32)
+    held = np.zeros((len(languages), len(grams) + 1), bool)
     for column, codes in enumerate(chosen):
         presence[place[codes], column] = 1 / np.sqrt(len(codes))
+        held[owners[column], place[codes]] = True
     values, vectors = np.linalg.eigh((presence.T @ presence).astype(np.float64))
     kept = values > 1e-6 * max(values[-1], 1e-6)
     whitening = (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)
-    model = Model(languages, place, presence, whitening, np.zeros((0, 0)))
+    model = Model(languages, place, presence, whitening, np.zeros((0, 0)), held)
     width = whitening.shape[1] + 1
 
     def products(batch: pa.RecordBatch) -> np.ndarray:
@@ -116,9 +137,11 @@ def fit_languages(documents: DataFrame, *, id: str = "doc_id", text: str = "text
 
 
 def identify_languages(documents: DataFrame, model: Model, *, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Returns ``row`` (a struct of the columns to ``keep``), ``lang_pred`` and ``score`` (0 to 1) for
-    every row. The text alone decides. A text that is null or has no letter is ``und`` with score 0,
-    as is every text if the model knows no language. Ties go to the language that sorts first."""
+    """Returns ``row`` (a struct of the columns to ``keep``), ``lang_pred``, ``score`` (0 to 1) and
+    ``familiarity`` (0 to 1) for every row. The text alone decides. A text that is null or has no
+    letter is ``und`` with score and familiarity 0, as is every text if the model knows no language.
+    Ties go to the language that sorts first. A text in an unknown language gets the known one that
+    is nearest, with a low familiarity."""
     names = np.array(model.languages or [UNDETERMINED])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,12 +152,13 @@ def identify_languages(documents: DataFrame, model: Model, *, text: str = "text"
             best = values.argmax(1)
             top = np.clip(values[np.arange(len(best)), best], 0, 1)
             columns = [piece.column(0), piece.column(2), pa.array(names[best].tolist(), pa.string()), pa.array(top.astype(np.float64))]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "letters", "lang_pred", "score"])
+            columns.append(pa.array(model.familiarity(piece.column(1))))
+            yield pa.RecordBatch.from_arrays(columns, ["row", "letters", "lang_pred", "score", "familiarity"])
 
     letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("letters")
     rows = documents.select(F.struct(*keep).alias("row"), F.col(text).alias("text"), letters)
-    schema = StructType([rows.schema["row"], *StructType.fromDDL("letters boolean, lang_pred string, score double")])
+    schema = StructType([rows.schema["row"], *StructType.fromDDL("letters boolean, lang_pred string, score double, familiarity double")])
     scored = rows.mapInArrow(score, schema)
     return scored.select(
         "row", F.when(F.col("letters"), F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
-        F.when(F.col("letters"), F.col("score")).otherwise(0.0).alias("score"))
+        *[F.when(F.col("letters"), F.col(name)).otherwise(0.0).alias(name) for name in ("score", "familiarity")])
