@@ -28,7 +28,7 @@ from podium.llm.words import distinct, mixed, row_reduce, shingles, words
 
 BANDS, ROWS = 24, 4
 REGISTERS = BANDS * ROWS
-#: Bits of a set's parities, and the most documents of one bucket that a task compares at once.
+#: Bits of a set's parities, and about how many documents of one bucket a task compares with as many others.
 PARITIES, BLOCK = 1024, 2000
 #: Ratio between the values of neighbouring registers, and the rate of the exponential minima.
 SPACING, RATE = 1.1, 20.0
@@ -197,15 +197,20 @@ def near_duplicates(documents: DataFrame, *, id: str = "doc_id", text: str = "te
     main = member.join(centres.select("bucket", F.col("centre").alias("id")), ["bucket", "id"])
     main = main.select("bucket", F.col("component").alias("main"))
     apart = member.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    member = member.join(apart.select("bucket"), "bucket").join(main, "bucket").join(alone.select("id", "n_shingles", "parity"), "id")
-    # Every member answers in the row of blocks of its own number; those outside the bucket's main
-    # component also ask every row.
-    blocks = F.ceil(F.col("members") / BLOCK)
-    own = F.pmod(F.xxhash64("id"), blocks)
-    asks = F.col("component") != F.col("main")
-    cells = F.when(asks, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))
-    cells = member.withColumn("own", own).withColumn("asks", asks).withColumn("cell", F.explode(cells))
-    cells = cells.withColumn("answers", F.col("cell") == F.col("own"))
+    member = member.join(apart.select("bucket"), "bucket").join(main, "bucket").withColumn("asks", F.col("component") != F.col("main"))
+    member = saved(member, "apart")
+    asking = member.groupBy("bucket").agg(F.count_if("asks").alias("asking"))
+    member = member.join(asking, "bucket").join(alone.select("id", "n_shingles", "parity"), "id")
+    # Those outside the bucket's main component ask, and every member answers. Both sides are split
+    # into blocks, and each pair of an asking and an answering block is a cell of its own.
+    ask_blocks, answer_blocks = F.ceil(F.col("asking") / BLOCK), F.ceil(F.col("members") / BLOCK)
+    own_ask, own_answer = F.pmod(F.xxhash64("id"), ask_blocks), F.pmod(F.xxhash64("id"), answer_blocks)
+    cell = lambda ask, answer: F.struct(ask.alias("ask"), answer.alias("answer"))
+    zero = F.lit(0).cast("long")
+    answering = F.transform(F.sequence(zero, ask_blocks - 1), lambda block: cell(block, own_answer))
+    everywhere = F.transform(F.sequence(zero, answer_blocks - 1), lambda block: cell(own_ask, block))
+    cells = member.withColumn("cell", F.explode(F.when(F.col("asks"), F.array_union(answering, everywhere)).otherwise(answering)))
+    cells = cells.withColumn("asks", F.col("asks") & (F.col("cell.ask") == own_ask)).withColumn("answers", F.col("cell.answer") == own_answer)
     rest = cells.groupBy("bucket", "cell").applyInArrow(_across_components(percent), "a long, b long").distinct()
     links = links.union(_links(rest, documents, width, percent))
 
