@@ -28,8 +28,12 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a recognisable language and notes the language of the others."""
-    found = identify_languages(docs, fit_languages(docs), keep=tuple(docs.columns))
+    """Drops documents without a recognisable language and notes the language of the others. If no
+    language can be learned from the documents, all that have a letter stay as they are."""
+    model = fit_languages(docs)
+    if not model.held.any():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model, keep=tuple(docs.columns))
     found = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("familiarity") >= LEAST_FAMILIARITY))
     return found.select([F.col("lang_pred").alias(name) if name == "lang" else F.col(f"row.`{name}`") for name in docs.columns])
 
