@@ -3,9 +3,12 @@ holds the input tables (``<folder>/<table>.parquet``) and returns a DataFrame.""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.llm.alignment import align_tokens, read_pieces
 from podium.llm.decontamination import contained_items
 from podium.llm.language import fit_languages, identify_languages
 from podium.llm.licenses import license_spans
@@ -95,3 +98,13 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
         label(exact).alias("base_labels"), label(F.col("spans")).alias("labels"),
         F.coalesce(F.array_max(F.col("spans").getField("score")), F.lit(0.0)).alias("score"))
+
+
+def _digest(groups: bytes) -> str:
+    return hashlib.sha256(groups).hexdigest() if groups else ""
+
+
+def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with a digest of the groups."""
+    found = align_tokens(_table(spark, tables_dir, "documents"), read_vocabulary(), read_pieces(), note=_digest).documents
+    return found.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

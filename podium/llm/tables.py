@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.workspace import new_workspace
@@ -65,3 +65,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint8), np.zeros(len(offsets), np.int64)
     data = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     return data, offsets - offsets[0]
+
+
+def numbered(rows: DataFrame, *order: str, into: str = "rank") -> DataFrame:
+    """Writes the rows and adds their place, from 0, in the order of some columns (nulls first, text by its
+    bytes). They are sorted in ranges, whose sizes then say where each range begins; no task has them all."""
+    place = F.monotonically_increasing_id()
+    rows = saved(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(into, place), "ordered")
+    part, within = F.shiftright(into, 33), F.col(into).bitwiseAND((1 << 33) - 1)
+    sizes = rows.groupBy(part.alias("part")).agg(F.count("*").alias("size"))  # one row for each task of the sort
+    before = F.coalesce(F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = F.broadcast(sizes.select(F.col("part").alias("range"), before.alias("before")))
+    return rows.join(starts, part == F.col("range")).withColumn(into, within + F.col("before")).drop("range", "before")
