@@ -47,6 +47,15 @@ def _codes(data: np.ndarray) -> list[np.ndarray]:
     return [one << 12 | two << 6 | three, (one << 6 | two) + (1 << 18), one + (1 << 18) + (1 << 12)]
 
 
+def _grams(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The text that each byte belongs to, and the codes of the n-grams that start there. Two spaces after
+    each text keep the next one out of its last n-grams."""
+    data, offsets = text_bytes(texts)
+    rows = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    spaced = np.insert(data, np.repeat(offsets[1:], 2), 32)
+    return rows, [codes[np.arange(len(data)) + 2 * rows] for codes in _codes(spaced)]
+
+
 def _landmark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches, "text"):
         data, offsets = text_bytes(piece.column(1))
@@ -68,10 +77,9 @@ class Model(NamedTuple):
     held: np.ndarray
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        data, offsets = text_bytes(texts)
         present = np.zeros((len(texts), len(self.landmarks) + 1), np.float32)
-        rows = np.repeat(np.arange(len(texts)), np.diff(offsets))
-        for codes in _codes(data):
+        rows, grams = _grams(texts)
+        for codes in grams:
             present[rows, self.place[codes]] = 1
         present = present[:, :-1]
         size = np.sqrt(np.maximum(present.sum(1, keepdims=True), 1))
@@ -80,11 +88,7 @@ class Model(NamedTuple):
 
     def familiarity(self, texts: pa.Array) -> np.ndarray:
         """For each text, the largest share of its trigrams with a letter that one language's landmarks hold."""
-        data, offsets = text_bytes(texts)
-        # Two spaces after each text keep its last trigrams apart from the next text.
-        data = np.insert(data, np.repeat(offsets[1:], 2), 32)
-        rows = np.repeat(np.arange(len(texts)), np.diff(offsets) + 2)
-        codes = _codes(data)[0]
+        rows, (codes, *_) = _grams(texts)
         rows, places = rows[codes > 0], self.place[codes[codes > 0]]
         most = np.zeros(len(texts))
         for held in self.held:

@@ -52,6 +52,7 @@ def statistics(texts: pa.Array) -> np.ndarray:
     number, sizes = np.diff(found.first), found.ends - found.starts
     same = np.zeros(len(sizes), np.int64)
     same[1:] = found.hashes[1:] == found.hashes[:-1]
+    same[found.first[found.first < len(same)]] = 0  # a text's first word repeats nothing
     pairs, first_pair = shingles(found, 2)
     breaks = np.unique(np.concatenate([np.flatnonzero(data == 10) + 1, offsets[:-1][length > 0]])) if len(data) else np.zeros(0, np.int64)
     breaks = breaks[breaks < len(data)]

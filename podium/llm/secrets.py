@@ -23,9 +23,10 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Bits a character from which a window is suspect, by class of characters; the first match counts.
 CLASSES = {r"^[0-9A-Fa-f]+$": 2.9, r"^[0-9A-Za-z]+$": 3.5, r"^.+$": 3.7}
-#: Runs that are no secrets: words, numbers, dates, rules, names in snake or kebab case, UUIDs.
+#: Runs that are no secrets: words, numbers, dates, rules, names in snake or kebab case, UUIDs. No
+#: pattern repeats a group without bound, since each repeat would need room on the stack.
 ALLOWED = (
-    r"^[A-Za-z]?[a-z]+$", r"^[A-Z]+$", r"^[0-9+/_=-]+$", r"^([A-Za-z]+[+/_=-]+)+[A-Za-z]*$",
+    r"^[A-Za-z]?[a-z]+$", r"^[A-Z]+$", r"^[0-9+/_=-]+$", r"^[A-Za-z]+[+/_=-][A-Za-z+/_=-]*$",
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$")
 
 _SPAN = "array<struct<start:long,kind_order:int,end:long,kind:string,value:string>>"
