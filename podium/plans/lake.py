@@ -16,10 +16,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.operators.cleaning import deduplicate, normalize_strings, rename_conflicts
+from podium.operators.cleaning import deduplicate, normalize_strings, quoted, rename_conflicts
 from podium.operators.stats import means_over_join, stamped
 from podium.sources.lake import preview, read_layer, write_layer
-from podium.sources.landed import parse_records, read_csv, table_records
+from podium.sources.landed import infer_types, parse_records, read_csv, table_records, typed
 from podium.spec import BRONZE_COLUMNS, BRONZE_TYPES, LAKE_STATS, STATS_COLUMNS, StatsSpec
 
 TABLES = ("athlete_bio", "athlete_event_results")
@@ -40,9 +40,13 @@ def for_each_table(tables: Iterable[str], write: Callable[[str], None]) -> None:
         future.result()
 
 
-def bronze_from_records(records: DataFrame, table: str) -> DataFrame:
-    """The bronze form of one table from landed CSV records ``(file, line_no, line)``."""
-    return parse_records(table_records(records, table), BRONZE_COLUMNS[table], BRONZE_TYPES[table])
+def bronze_from_records(records: DataFrame, table: str, infer: bool = False) -> DataFrame:
+    """The bronze form of one table from landed CSV records ``(file, line_no, line)``. Column types are
+    the table's own, or with ``infer`` those that all its values fit."""
+    if not infer:
+        return parse_records(table_records(records, table), BRONZE_COLUMNS[table], BRONZE_TYPES[table])
+    fields = parse_records(table_records(records, table), BRONZE_COLUMNS[table])
+    return fields.select(*[typed(quoted(name), kind).alias(name) for name, kind in infer_types(fields).items()])
 
 
 def landing_to_bronze(
@@ -52,16 +56,17 @@ def landing_to_bronze(
     tables: Iterable[str] = TABLES,
     show: bool = True,
     csv_options: Mapping[str, str] | None = None,
+    infer: bool = False,
 ) -> dict[str, DataFrame]:
     """Writes each landed table as bronze Parquet with no cleaning, re-reads and previews it.
 
-    ``landing`` is either a frame of CSV records or a mapping from table name to CSV paths;
-    files are read with column types inferred from the data."""
+    ``landing`` is either a frame of CSV records, typed as ``bronze_from_records`` says, or a mapping
+    from table name to CSV paths; files are read with column types inferred from the data."""
     tables = list(tables)
 
     def land(table: str) -> None:
         if isinstance(landing, DataFrame):
-            df = bronze_from_records(landing, table)
+            df = bronze_from_records(landing, table, infer)
         else:
             df = read_csv(spark, landing[table], infer_types=True, **dict(csv_options or {}))
         write_layer(df, root, "bronze", table)

@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.messages import encode_rows
+from podium.functions.value_types import common_type
 from podium.operators.cleaning import coerce_numeric, deduplicate, normalize_strings, rejected, rename_conflicts
 from podium.operators import history
 from podium.operators.quality import all_null, out_of_order, parse_outcomes, repeated_keys, repeats, unmatched
 from podium.operators.stats import heavy_keys, join_dimension, means_over_join, with_history
 from podium.plans import lake, reports, stream
 from podium.sources.lake import preview, read_layer, write_layer
-from podium.sources.landed import malformed_records, table_records
+from podium.sources.landed import malformed_records, parse_records, profile_columns, table_records
 from podium.sources.tables import Table, append_table, read_table
 from podium.sources.topics import Topic, as_text, read_messages, read_messages_batch
-from podium.spec import RESULTS_TOPIC, STATS_COLUMNS, STATS_SCHEMA, STATS_TOPIC, STREAM_STATS, StatsSpec
+from podium.spec import BRONZE_COLUMNS, RESULTS_TOPIC, STATS_COLUMNS, STATS_SCHEMA, STATS_TOPIC, STREAM_STATS, StatsSpec
 from podium.streaming.sinks import drain, fan_out, file_sink, log_sink
 from podium.workspace import new_workspace, table_name
 
@@ -59,6 +60,27 @@ def bronze_event_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.landing_to_bronze(spark, records, root, tables=[RESULTS])[RESULTS]
 
 
+def bronze_inferred_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both landed tables written as bronze with the types that their values fit; the results table."""
+    root = new_workspace(spark, "lake")
+    return lake.landing_to_bronze(spark, table(spark, tables_dir, "landed_csv"), root, infer=True)[RESULTS]
+
+
+def profile_landed_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the columns of the landed tables hold: the type that fits, missing, distinct and numeric values."""
+    records, parts = table(spark, tables_dir, "landed_csv"), []
+    for name in (BIO, RESULTS):
+        found = profile_columns(parse_records(table_records(records, name), BRONZE_COLUMNS[name]))
+        parts.append(found.select(F.lit(name).alias("table_name"), *found.columns))
+    # The profile has no use for how wide a whole number is, or whether a moment has a time.
+    names = {"int": "bigint", "date": "timestamp"}
+    kinds = {classes: common_type(classes) for classes in range(1 << 8)}
+    kinds = {classes: "double" if kind.startswith("decimal") else names.get(kind, kind) for classes, kind in kinds.items()}
+    kind = F.element_at(F.array(*[F.lit(kinds[classes]) for classes in range(1 << 8)]), F.col("classes") + 1)
+    found = reduce(DataFrame.union, parts)
+    return found.select("table_name", "column_name", kind.alias("inferred_type"), "filled", "missing", "distinct_values", "numeric")
+
+
 def _silver_layer(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     root = new_workspace(spark, "lake")
     write_layer(lake.silver(table(spark, tables_dir, name)), root, "silver", name)

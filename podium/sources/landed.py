@@ -4,7 +4,7 @@ Two forms of landing are read:
 
 * a table of records ``(file, line_no, line)``: one CSV record per row, record 1 of each file
   its header. Parsing is a projection with Spark's CSV parser, so it is spread over all tasks
-  whatever the size of a single file;
+  whatever the size of a single file, and column types can be inferred by one aggregation;
 * CSV files read with Spark's CSV reader, optionally inferring column types from the data.
 """
 
@@ -17,6 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.csv_records import CSV_OPTIONS, count_fields, split_record
+from podium.functions.measures import parse_measure
+from podium.functions.value_types import NUMBERS, common_type, value_class
+from podium.operators.cleaning import quoted
 from podium.operators.stats import join_small
 
 
@@ -28,9 +31,39 @@ def typed(text: Column, type_name: str) -> Column:
     if type_name == "boolean":
         low = F.lower(text)
         return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
+    if type_name == "double":
+        return parse_measure(text)
     return text.try_cast(type_name)
 
 
+def infer_types(fields: DataFrame) -> dict[str, str]:
+    """The type that all values of each text column fit, from one aggregation over all rows. Only one
+    number for each column comes back."""
+    found = fields.agg(*[F.bit_or(value_class(quoted(name))).alias(name) for name in fields.columns]).first()
+    return {name: common_type(found[name] or 0) for name in fields.columns}
+
+
+def profile_columns(fields: DataFrame) -> DataFrame:
+    """One row for each column of a frame of text: ``column_name``, ``classes`` (what its values are, see
+    ``value_class``), ``filled``, ``missing``, ``distinct_values`` and ``numeric``.
+
+    All columns are counted together: rows turn into one value each, and equal values collapse before
+    they are shuffled. A long value is represented by a digest, so that prose isn't shuffled."""
+    names = fields.columns
+    entries = F.array(*[F.struct(F.lit(name).alias("column_name"), quoted(name).alias("value")) for name in names])
+    values = fields.select(F.explode(entries).alias("entry")).select("entry.*")
+    known = F.when(F.octet_length("value") < 64, F.col("value")).otherwise(F.sha2("value", 256))
+    counts = values.groupBy("column_name", known.alias("value"), value_class(F.col("value")).alias("class")).agg(F.count("*").alias("n"))
+    total = lambda chosen: F.coalesce(F.sum(F.when(chosen, F.col("n"))), F.lit(0)).cast("long")
+    filled = F.col("value").isNotNull()
+    found = counts.groupBy("column_name").agg(
+        F.bit_or("class").alias("classes"), total(filled).alias("filled"), total(~filled).alias("missing"),
+        F.count("value").alias("distinct_values"), total(F.col("class").bitwiseAND(NUMBERS) != 0).alias("numeric"))
+    # A frame without rows has its columns all the same.
+    every = fields.sparkSession.createDataFrame([(name,) for name in names], "column_name string")
+    return every.join(F.broadcast(found), "column_name", "left").na.fill(0)
+
+
 def table_records(records: DataFrame, table: str) -> DataFrame:
     """The records of the files landed for ``table`` (files under ``<table>/``)."""
     return records.where(F.col("file").startswith(f"{table}/"))
