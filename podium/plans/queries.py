@@ -20,15 +20,16 @@ from podium.operators.cleaning import coerce_numeric, deduplicate, normalize_str
 from podium.operators import history
 from podium.operators.quality import all_null, out_of_order, parse_outcomes, repeated_keys, repeats, unmatched
 from podium.operators.stats import heavy_keys, join_dimension, means_over_join, with_history
-from podium.plans import lake, reports, stream
+from podium.plans import delivery, lake, reports, stream
 from podium.sources.lake import preview, read_layer, write_layer
 from podium.sources.landed import malformed_records, parse_records, profile_columns, table_records
-from podium.sources.tables import Table, append_table, read_table
+from podium.sources.tables import Table, append_table, overwrite_table, read_by_ranges, read_even_ranges, read_table
 from podium.sources.topics import Topic, as_text, read_messages, read_messages_batch
 from podium.spec import BRONZE_COLUMNS, RESULTS_TOPIC, STATS_COLUMNS, STATS_SCHEMA, STATS_TOPIC, STREAM_STATS, StatsSpec
 from podium.streaming.sinks import drain, fan_out, file_sink, log_sink
 from podium.workspace import new_workspace, table_name
 
+
 BIO = "athlete_bio"
 RESULTS = "athlete_event_results"
 MEASURES = ("height", "weight")
@@ -225,6 +226,36 @@ def validated_athlete_bio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream.stream_dimension(table(spark, tables_dir, BIO))
 
 
+def _stored(spark: SparkSession, tables_dir: str, name: str, key: str) -> Table:
+    """A source table as a database table, in order of its key, so that a range reads only its own part."""
+    work = new_workspace(spark, "ranges")
+    stored = Table.catalog(table_name(name, work), f"{work}/{name}")
+    overwrite_table(table(spark, tables_dir, name).repartitionByRange(key).sortWithinPartitions(key), stored)
+    return stored
+
+
+def read_bio_by_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bio read from the database in ranges of equal width between stated bounds."""
+    return read_by_ranges(spark, _stored(spark, tables_dir, BIO, "athlete_id"), "athlete_id", 1, 1_000_000, 10)
+
+
+def plan_read_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both database tables read in ranges that hold about equally many rows, and what each range held."""
+    parts = []
+    for name, key in ((BIO, "athlete_id"), (RESULTS, "result_id")):
+        ranges = read_even_ranges(spark, _stored(spark, tables_dir, name, key), key, 10)
+        for number, rows in enumerate(ranges, 1):
+            held = rows.agg(F.min(key).alias("first_id"), F.max(key).alias("last_id"), F.count("*").alias("rows"))
+            parts.append(held.select(F.lit(name).alias("table_name"), F.lit(number).alias("range_no"), "*"))
+    none = spark.createDataFrame([], "table_name string, range_no int, first_id bigint, last_id bigint, rows bigint")
+    return reduce(DataFrame.union, parts, none)
+
+
+def reconcile_stream_and_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The statistics of both paths over the same database tables, group by group."""
+    return reports.compare_paths(*[read_table(spark, _stored(spark, tables_dir, name, key)) for name, key in ((BIO, "athlete_id"), (RESULTS, "result_id"))])
+
+
 def rejected_athlete_bio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bio rows the streaming dimension drops, written to a quarantine table."""
     root = new_workspace(spark, "quarantine")
@@ -482,6 +513,42 @@ def athlete_stats_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return final_snapshot(spark, stats_table)
 
 
+def deliver_stats_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A recovery drill: the daily statistics are delivered to both sinks while the job fails twice between
+    the two writes and is started again; returns what each sink holds in the end."""
+    to = delivery.delivery_in(new_workspace(spark, "delivery"))
+    bio, drill = table(spark, tables_dir, BIO), delivery.failing_at(1, 4)
+    path = f"{tables_dir.rstrip('/')}/result_messages.parquet"
+    delivery.until_done(lambda: delivery.deliver_stats(spark, path, bio, to, drill), 3)
+    held = {"topic": delivery.topic_rows(spark, to.topic), "table": delivery.table_rows(spark, to.table)}
+    none = spark.createDataFrame([], delivery.SNAPSHOT_SCHEMA)
+    rows = reduce(DataFrame.unionByName, [(none if rows is None else rows).withColumn("sink", F.lit(name)) for name, rows in held.items()])
+    return delivery.by_day(spark, rows, _result_messages(spark, tables_dir)).select("sink", "day", *STATS_COLUMNS[:-1])
+
+
+def resume_stream_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The statistics stream stopped within its second micro-batch, started again from its checkpoint, and
+    once more when nothing is left to read; the final snapshot."""
+    to = delivery.delivery_in(new_workspace(spark, "resume"))
+    bio, stop = table(spark, tables_dir, BIO), delivery.failing_at(1)
+    path = f"{tables_dir.rstrip('/')}/result_messages.parquet"
+    last = _result_messages(spark, tables_dir).agg(F.max("offset")).first()[0] or 0
+    run = lambda: delivery.deliver_stats(spark, path, bio, to, stop, "offset", last // 3 + 1)
+    delivery.until_done(run, 2)
+    run()
+    return final_snapshot(spark, to.table)
+
+
+def stat_snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every snapshot that the statistics stream appended to its table, one for each UTC day of the topic's
+    records, with the micro-batch that made it."""
+    to = delivery.delivery_in(new_workspace(spark, "delivery"))
+    delivery.deliver_stats(spark, f"{tables_dir.rstrip('/')}/result_messages.parquet", table(spark, tables_dir, BIO), to)
+    rows = delivery.table_rows(spark, to.table)
+    rows = spark.createDataFrame([], delivery.SNAPSHOT_SCHEMA) if rows is None else rows
+    return delivery.by_day(spark, rows, _result_messages(spark, tables_dir)).select("day", *STATS_COLUMNS, delivery.BATCH)
+
+
 def daily_medal_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Medals per UTC day and athlete's country, counted from the results topic; a result that the
     topic delivers several times counts once."""

@@ -7,9 +7,11 @@ session catalog at a given location; appending creates it when it is missing.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -130,3 +132,74 @@ def read_by_ranges(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+#: Up to so many different keys are counted one by one; more are described by so many quantiles.
+_KEYS, _QUANTILES = 50_000, 400
+
+
+def _grouped(weights: list[int], most: int) -> list[int]:
+    """Puts neighbouring weights together up to ``most``; a larger one stays alone. Returns each group's first place."""
+    starts, held = [], most + 1
+    for place, weight in enumerate(weights):
+        if held + weight > most:
+            starts.append(place)
+            held = 0
+        held += weight
+    return starts
+
+
+def even_starts(keys: list[int], weights: list[int], partitions: int) -> list[int]:
+    """The first keys of at most ``partitions`` ranges of similar weight; as many as there are keys, if these
+    are fewer. ``keys`` rise; each weight is that of a key and all up to the next one."""
+    low, high = 0, sum(weights)
+    while low < high:  # the least limit that gives no more ranges than wanted
+        middle = (low + high) // 2
+        low, high = (low, middle) if len(_grouped(weights, middle)) <= partitions else (middle + 1, high)
+    starts = _grouped(weights, low)
+    while len(starts) < min(partitions, len(keys)):
+        ends = [*starts[1:], len(keys)]
+        widest = max((sum(weights[start:end]), start, end) for start, end in zip(starts, ends) if end - start > 1)
+        starts = sorted([*starts, widest[1] + (widest[2] - widest[1]) // 2])
+    return [keys[start] for start in starts]
+
+
+def key_weights(keys: DataFrame, column: str) -> tuple[list[int], list[int]]:
+    """Keys in rising order, and about how many rows have each or one up to the next. Few different keys
+    are counted. Of many, a quantile sketch gives a bounded number; a key that several quantiles name is
+    kept apart from the one after it, since it may hold more rows than a range should."""
+    key = F.col(f"`{column}`")
+    if keys.agg(F.approx_count_distinct(key)).first()[0] <= _KEYS:
+        rows = keys.where(key.isNotNull()).groupBy(key.alias("key")).count().orderBy("key").collect()
+        return [row["key"] for row in rows], [row["count"] for row in rows]
+    shares = [place / _QUANTILES for place in range(_QUANTILES + 1)]
+    found = Counter(keys.agg(F.percentile_approx(key, shares, 100 * _QUANTILES)).first()[0])
+    heavy = [value for value, times in found.items() if times > _QUANTILES // 50]
+    if heavy:
+        following = keys.agg(*[F.min(F.when(key > value, key)) for value in heavy]).first()
+        others = keys.where(~key.isin(heavy)).agg(F.percentile_approx(key, shares[:: _QUANTILES // 20], 100 * _QUANTILES)).first()[0] or []
+        found.update({value: 0 for value in [*following, *others] if value is not None})
+    ordered = sorted(found)
+    return ordered, [found[value] for value in ordered]
+
+
+def read_even_ranges(spark: SparkSession, table: Table, column: str, partitions: int = 10) -> list[DataFrame]:
+    """A table as ranges of ``column`` (whole numbers) that hold about equally many rows, each row in one.
+
+    Unlike ranges of equal width, these don't depend on how the keys are spread. Rows with equal keys stay
+    together, so a range is larger than its share only if one key is. NULL keys are in the first range.
+    A table without keys is one range, one without rows none."""
+    if table.url:
+        keys = spark.read.jdbc(table.url, f"(SELECT {column} FROM {table.name}) AS their_keys", properties=table.properties)
+    else:
+        keys = read_table(spark, table).select(f"`{column}`")
+    starts = even_starts(*key_weights(keys, column), partitions)
+    col = f"`{column}`" if not table.url else column
+    if not starts:
+        whole = read_table(spark, table)
+        return [] if whole.isEmpty() else [whole]
+    bounds = [f"{col} >= {low} AND {col} < {high}" for low, high in zip(starts, starts[1:])] + [f"{col} >= {starts[-1]}"]
+    bounds[0] = f"{col} < {starts[1]} OR {col} IS NULL" if len(starts) > 1 else "1 = 1"
+    if table.url:
+        return [spark.read.jdbc(table.url, table.name, predicates=[bound], properties=table.properties) for bound in bounds]
+    return [read_table(spark, table).where(bound) for bound in bounds]
