@@ -91,7 +91,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--max-per-trigger", type=int)
     p.add_argument(
         "--hot-athlete", action="append", type=int,
-        help="athlete id to spread over join tasks; without any, heavy athletes are looked up on the topic, "
+        help="athlete id to spread over join tasks; without any, heavy athletes are known from the last run or the first messages, "
         "or a small bio that cannot change during the run is sent to every task",
     )
     p.add_argument("--available-now", action="store_true", help="process what is on the topic, then stop")
@@ -128,7 +128,7 @@ def main(argv: list[str] | None = None) -> None:
         results = _topic(args, RESULTS_TOPIC, args.topic_dir)
         join = {"hot_keys": args.hot_athlete}
         if not args.hot_athlete:
-            join = stream.safe_join(spark, results, bio, args.cache_dimension or args.available_now, args.rule)
+            join = stream.safe_join(spark, results, bio, args.cache_dimension or args.available_now, args.checkpoint, args.rule)
         query = stream.stream_stats(
             spark,
             results,

@@ -20,8 +20,8 @@ from podium.operators.cleaning import coerce_numeric, deduplicate, normalize_str
 from podium.operators import history
 from podium.operators.quality import all_null, out_of_order, parse_outcomes, repeated_keys, repeats, unmatched
 from podium.operators.stats import heavy_keys, join_dimension, means_over_join, with_history
-from podium.plans import delivery, lake, reports, stream
-from podium.sources.lake import preview, read_layer, write_layer
+from podium.plans import delivery, increments, lake, reports, stream
+from podium.sources.lake import preview, read_layer, table_parts, write_layer
 from podium.sources.landed import malformed_records, parse_records, profile_columns, table_records
 from podium.sources.tables import Table, append_table, overwrite_table, read_by_ranges, read_even_ranges, read_table
 from podium.sources.topics import Topic, as_text, read_messages, read_messages_batch
@@ -192,6 +192,16 @@ def lake_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("table_name", "files", "landed", "malformed", copies.alias("copies"), "unmatched", matched.alias("matched"))
 
 
+def incremental_lake_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed files loaded into silver one after another, then gold brought up to date; what became of
+    the records of every file."""
+    records, root = table(spark, tables_dir, "landed_csv"), new_workspace(spark, "lake")
+    loads = [increments.load_landed(spark, records, root, name) for name in (BIO, RESULTS)]
+    if all(table_parts(spark, root, "silver", name) for name in (BIO, RESULTS)):
+        lake.silver_to_gold(spark, root)
+    return reduce(DataFrame.union, loads)
+
+
 def preview_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty rows of the athlete bio table, printed at full width."""
     return preview(table(spark, tables_dir, BIO))
@@ -408,7 +418,7 @@ def enriched_result_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = topic_of(tables_dir, "result_messages", RESULTS_TOPIC)
     bio = table(spark, tables_dir, BIO)
     small = stream.dimension_fits_broadcast(bio)
-    hot = None if small else stream.hot_athletes(read_messages_batch(spark, source))
+    hot = None if small else stream.hot_athletes(spark, source, f"{work}/checkpoint")
     events = stream.decode_events(read_messages(spark, source), keep=stream.POSITION)
     enriched = stream.enriched_events(events, bio, hot_keys=hot, broadcast_dim=small).drop(*stream.POSITION)
     out = f"{work}/rows"
@@ -436,8 +446,8 @@ def run_stats_stream(
     columns) is broadcast;
     otherwise ``hot_keys`` are spread over several join tasks, or without them the athletes
     holding at least ``hot_share`` of the rows of ``hot_from`` (a bounded frame with an
-    ``athlete_id`` column, such as the facts being published) or else of the messages on the
-    topic at start. ``batch_id_column`` records the micro-batch id of each snapshot in the
+    ``athlete_id`` column, such as the facts being published) or else of the events that the stream
+    has seen (see ``hot_athletes``). ``batch_id_column`` records the micro-batch id of each snapshot in the
     table."""
     needed = [STREAM_STATS.on, *STREAM_STATS.dim_keys, *STREAM_STATS.measures]
     broadcast_dim = stream.dimension_fits_broadcast(bio, needed, broadcast_limit)
@@ -446,7 +456,7 @@ def run_stats_stream(
         if hot_from is not None:
             hot = heavy_keys(hot_from, STREAM_STATS.on, hot_share)
         else:
-            hot = stream.hot_athletes(read_messages_batch(spark, source), hot_share, rule)
+            hot = stream.hot_athletes(spark, source, f"{work}/checkpoint", hot_share, rule)
     stats_topic = Topic.files(STATS_TOPIC, f"{work}/stats_topic")
     stats_table = Table.catalog(table_name("aggregated_athlete_stats", work), f"{work}/stats_table")
     query = stream.stream_stats(

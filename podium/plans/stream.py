@@ -25,6 +25,7 @@ from podium.operators.stats import (
 from podium.sources.tables import Table
 from podium.sources.topics import Topic, read_messages, read_messages_batch, write_messages
 from podium.spec import EVENT_SCHEMA, STATS_COLUMNS, STATS_SCHEMA, STREAM_STATS, StatsSpec
+from podium.streaming.heavy import HeavyKeys, known_heavy
 from podium.streaming.sinks import Sink, drain, emit_snapshots, fan_out, table_sink, topic_sink
 
 MEASURES = ("height", "weight")
@@ -116,22 +117,35 @@ def dimension_fits_broadcast(bio: DataFrame, columns: list[str] | None = None, l
     return frame_bytes(dim) <= limit
 
 
-def hot_athletes(messages: DataFrame, share: float = 0.01, rule: str = "strip") -> list:
-    """Athletes whose events are at least ``share`` of a bounded frame of messages: the keys
-    worth spreading in the streaming join. Counting the messages reads only metadata for a
-    folder topic; decoding and counting per athlete is one partial aggregation."""
-    return heavy_keys(decode_events(messages, rule), "athlete_id", share, total=messages.count())
+#: Messages at the front of a topic that show which athletes are heavy, before a stream has run.
+FIRST_MESSAGES = 100_000
 
 
-def safe_join(spark: SparkSession, topic: Topic, bio: DataFrame, fixed: bool, rule: str = "strip") -> dict:
+def heavy_note(checkpoint: str) -> str:
+    """Where a statistics stream notes its heavy athletes: beside its checkpoint."""
+    return f"{checkpoint.rstrip('/')}-heavy-athletes"
+
+
+def hot_athletes(spark: SparkSession, topic: Topic, checkpoint: str, share: float = 0.01, rule: str = "strip") -> list:
+    """Athletes with at least ``share`` of the events: the keys worth spreading in the streaming join. A
+    stream that has run before knows them from its own note; at the first start the first messages
+    tell. The topic is never read as a whole for it."""
+    known = known_heavy(spark, heavy_note(checkpoint), share)
+    if known is not None:
+        return known
+    first = decode_events(read_messages_batch(spark, topic).limit(FIRST_MESSAGES), rule)
+    return heavy_keys(first, "athlete_id", share)
+
+
+def safe_join(spark: SparkSession, topic: Topic, bio: DataFrame, fixed: bool, checkpoint: str, rule: str = "strip") -> dict:
     """How a statistics stream should join its dimension, as arguments of ``stream_stats``.
 
     A dimension is shipped to every task only if it is small and ``fixed``: computed once, or read
     by a run that stops by itself. One that is read again for months may outgrow any size checked
-    at the start, so it is joined by a shuffle that spreads the athletes found heavy on the topic."""
+    at the start, so it is joined by a shuffle that spreads heavy athletes (see ``hot_athletes``)."""
     if fixed and dimension_fits_broadcast(bio, [STREAM_STATS.on, *STREAM_STATS.dim_keys, *STREAM_STATS.measures]):
         return {"broadcast_dim": True}
-    return {"hot_keys": hot_athletes(read_messages_batch(spark, topic), rule=rule)}
+    return {"hot_keys": hot_athletes(spark, topic, checkpoint, rule=rule)}
 
 
 def stats_sinks(stats_topic: Topic, stats_table: Table, batch_id_column: str | None = None) -> Sink:
@@ -156,8 +170,11 @@ def stream_stats(
     """Starts the statistics stream from the earliest offset, or from ``checkpoint`` when it
     holds one. ``bio`` is the dimension as read from its source; it is re-evaluated each
     micro-batch. ``broadcast_dim`` ships it to every task (see ``dimension_fits_broadcast``);
-    otherwise ``hot_keys`` (see ``hot_athletes``) are spread over several join tasks."""
+    otherwise ``hot_keys`` (see ``hot_athletes``) are spread over several join tasks, and the stream notes
+    which athletes are heavy for its next start."""
     events = decode_events(read_messages(spark, topic, "earliest", max_per_trigger), rule, keep=(*POSITION, "timestamp"))
+    if not broadcast_dim:
+        events = HeavyKeys(spark, heavy_note(checkpoint)).watch(events, "athlete_id")
     query = stats_query(events, bio, spec, hot_keys, broadcast_dim, cache_dimension)
     return emit_snapshots(query, sink, checkpoint, available_now=available_now)
 

@@ -37,7 +37,7 @@ def test_salted_stream_join_matches_statement(spark, data_dir, folder, scratch):
 
     tables = os.path.join(data_dir, folder)
     source = queries.topic_of(tables, "result_messages", "athlete_event_results")
-    hot = stream.hot_athletes(read_messages_batch(spark, source))
+    hot = stream.hot_athletes(spark, source, scratch)
     assert hot
     stats_table = Table.catalog("salted_" + scratch.rsplit("-", 1)[-1], f"{scratch}/table")
     sink = stream.stats_sinks(Topic.files("s", f"{scratch}/topic"), stats_table)

@@ -64,10 +64,10 @@ def test_database_tables_are_read_in_ranges(spark, data_dir, scratch, monkeypatc
         "column": "result_id", "lowerBound": 1, "upperBound": 100000, "numPartitions": 10, "properties": {"user": "reader"}})]
 
 
-def test_only_a_fixed_small_dimension_is_broadcast(spark, data_dir, monkeypatch):
+def test_only_a_fixed_small_dimension_is_broadcast(spark, data_dir, scratch, monkeypatch):
     tables = f"{data_dir}/sf0.001"
     topic, bio = queries.topic_of(tables, "result_messages", "results"), queries.table(spark, tables, queries.BIO)
-    assert stream.safe_join(spark, topic, bio, fixed=True) == {"broadcast_dim": True}
-    assert stream.safe_join(spark, topic, bio, fixed=False)["hot_keys"]
+    assert stream.safe_join(spark, topic, bio, fixed=True, checkpoint=scratch) == {"broadcast_dim": True}
+    assert stream.safe_join(spark, topic, bio, fixed=False, checkpoint=scratch)["hot_keys"]
     monkeypatch.setattr(stream, "dimension_fits_broadcast", lambda *_: False)
-    assert stream.safe_join(spark, topic, bio, fixed=True)["hot_keys"]
+    assert stream.safe_join(spark, topic, bio, fixed=True, checkpoint=scratch)["hot_keys"]
