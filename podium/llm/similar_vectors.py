@@ -19,6 +19,8 @@ from podium.llm.tables import saved
 
 #: Reference points, how many of them describe a vector, and how many two vectors must share.
 PIVOTS, NEAREST, SHARED = 128, 10, 2
+#: Vectors that the reference points are chosen from.
+SAMPLE = 64 * PIVOTS
 #: The most members of one list that a task holds is twice this.
 BLOCK = 2000
 
@@ -46,6 +48,16 @@ def _units(pivots: np.ndarray):
     return describe
 
 
+def spread_pivots(sample: np.ndarray, closest: float) -> np.ndarray:
+    """Up to PIVOTS rows of the sample, none with a cosine above ``closest`` to one before it. So a crowd of similar
+    vectors gives one pivot, not most of them, and its members agree on the order of the others."""
+    chosen = np.zeros((0, sample.shape[1]))
+    for unit in sample:
+        if len(chosen) < PIVOTS and (chosen @ unit <= closest).all():
+            chosen = np.vstack([chosen, unit])
+    return chosen
+
+
 def _connected(count: int, ones: np.ndarray, twos: np.ndarray) -> np.ndarray:
     """For each of ``count`` places the smallest one that links reach."""
     least = np.arange(count)
@@ -58,7 +70,7 @@ def _connected(count: int, ones: np.ndarray, twos: np.ndarray) -> np.ndarray:
             return least
 
 
-def _compare(threshold: float):
+def _compare(threshold: float, shared: int):
     """Links within one block pair of a list: how many each vector has, and to which one it leads.
     A link that several lists find is counted in the list of the first pivot that both ends share."""
 
@@ -75,7 +87,7 @@ def _compare(threshold: float):
             near = np.flatnonzero(near) + row + 1
             common = (nearest[near][:, :, None] == nearest[row][None, None, :]).any(2)
             first = np.where(common, nearest[near], PIVOTS).min(1, initial=PIVOTS)
-            near = near[(common.sum(1) >= SHARED) & (first == pivot)]
+            near = near[(common.sum(1) >= shared) & (first == pivot)]
             ones.append(np.full(len(near), row))
             twos.append(near)
         one, two = np.concatenate(ones), np.concatenate(twos)
@@ -106,11 +118,13 @@ def similar_vectors(vectors: DataFrame, *, id: str = "vec_id", vector: str = "em
     same = saved(usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "same")
 
     order = F.xxhash64("id")
-    sample = [np.asarray(row["vector"]) for row in same.orderBy(order, "id").limit(PIVOTS).select("vector").collect()]
-    pivots = np.zeros((PIVOTS, max([len(one) for one in sample], default=1)))
+    sample = [np.asarray(row["vector"]) for row in same.orderBy(order, "id").limit(SAMPLE).select("vector").collect()]
+    units = np.zeros((len(sample), max([len(one) for one in sample], default=1)))
     for row, one in enumerate(sample):
-        pivots[row, : len(one)] = one / np.abs(one).max()
-    pivots /= np.maximum(np.sqrt((pivots**2).sum(1, keepdims=True)), 1e-300)
+        units[row, : len(one)] = one / np.abs(one).max()
+    units /= np.maximum(np.sqrt((units**2).sum(1, keepdims=True)), 1e-300)
+    # Two pivots are further apart than the two ends of any pair of links.
+    pivots = spread_pivots(units, 2 * threshold**2 - 1)
 
     label_type = same.schema["label"].dataType.simpleString()
     described = same.mapInArrow(_units(pivots), f"id long, label {label_type}, copies long, unit binary, nearest array<int>")
@@ -121,7 +135,7 @@ def similar_vectors(vectors: DataFrame, *, id: str = "vec_id", vector: str = "em
     listed = listed.join(lengths, keys).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
     listed = listed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     listed = listed.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-    found = saved(listed.groupBy(*keys, "low", "high").applyInArrow(_compare(threshold), "id long, lead long, n_links long"), "found")
+    found = saved(listed.groupBy(*keys, "low", "high").applyInArrow(_compare(threshold, min(SHARED, len(pivots))), "id long, lead long, n_links long"), "found")
 
     grouped = components(found.select("id", "lead")).withColumnRenamed("node", "id")
     links = found.groupBy("id").agg(F.sum("n_links").alias("others"))

@@ -1,6 +1,7 @@
 """Token counts, packing, vectors and components, against plain versions and round trips."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -80,3 +81,18 @@ def test_pipeline_keeps_clean_documents(spark, data_dir):
     packed = corpus_pipeline.run(spark, folder)
     assert 0.8 * docs.count() < packed.select("doc_id").distinct().count() <= docs.count()
     assert corpus_pipeline.STAGES[3][1](spark, docs.limit(0), folder).columns == docs.columns
+
+
+@pytest.mark.parametrize("share", [1 / 3, 1 / 2, 9 / 10, 1])
+def test_large_clusters_lose_no_link(spark, share):
+    random = np.random.default_rng(4)
+    count, crowd = 3000, int(3000 * share)
+    vectors = random.normal(size=(count, 64))
+    vectors[:crowd] = vectors[0] + random.normal(scale=0.12, size=(crowd, 64))
+    rows = [(number, one.tolist(), 1) for number, one in enumerate(vectors)]
+    found = {row["vec_id"]: row["n_links"] for row in similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.98).sum(1) - 1
+    assert 0.2 < links.sum() / crowd**2 < 0.98
+    lost = links - np.array([found[number] for number in range(count)])
+    assert (lost >= 0).all() and lost.sum() <= 0.001 * links.sum()
