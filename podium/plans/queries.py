@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from podium.functions.messages import encode_rows
 from podium.functions.value_types import common_type
-from podium.operators.cleaning import coerce_numeric, deduplicate, normalize_strings, rejected, rename_conflicts
-from podium.operators import history
+from podium.operators.cleaning import coerce_numeric, deduplicate, normalize_strings, parses, rejected, rename_conflicts
+from podium.operators import history, versions
 from podium.operators.quality import all_null, out_of_order, parse_outcomes, repeated_keys, repeats, unmatched
 from podium.operators.stats import heavy_keys, join_dimension, means_over_join, with_history
 from podium.plans import delivery, increments, lake, reports, stream
@@ -169,6 +169,12 @@ def athlete_careers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _gold_layer(spark, history.athlete_careers(*_silver_pair(spark, tables_dir)), "athlete_careers")
 
 
+def athlete_bio_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bio row that ever stood, normalised, with the days on which it was valid; written as gold."""
+    bio, changes = (normalize_strings(table(spark, tables_dir, name)) for name in (BIO, "athlete_bio_changes"))
+    return _gold_layer(spark, versions.row_history(bio, changes, "athlete_id", "changed_on"), "athlete_bio_history")
+
+
 def body_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How height and weight changed per decade, for each sport and sex."""
     return history.body_trends(join_results_to_bio(spark, tables_dir))
@@ -316,6 +322,15 @@ def unmatched_stream_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmatched(events.where(F.col("athlete_id").isNotNull()), dim, "athlete_id")
 
 
+def retry_unmatched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events whose athlete had no valid bio on their day, and the day on which a change released them."""
+    events = stream.decode_events(_result_messages(spark, tables_dir), keep=(*stream.POSITION, "timestamp"))
+    valid = lambda rows: parses(rows, "height") & parses(rows, "weight")
+    bio, changes = (table(spark, tables_dir, name) for name in (BIO, "athlete_bio_changes"))
+    bio, changes = bio.select("athlete_id", valid(bio).alias("valid")), changes.select("athlete_id", "changed_on", valid(changes).alias("valid"))
+    return versions.held_events(events, bio, changes, "athlete_id", "changed_on")
+
+
 def late_result_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result records stamped earlier than a record before them in their topic partition,
     with the latest earlier time: the records a watermark on record time would treat as late."""
