@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from podium.functions.messages import encode_rows
 from podium.functions.value_types import common_type
 from podium.operators.cleaning import coerce_numeric, deduplicate, normalize_strings, parses, rejected, rename_conflicts
-from podium.operators import history, versions
+from podium.operators import history, ratings, versions
 from podium.operators.quality import all_null, out_of_order, parse_outcomes, repeated_keys, repeats, unmatched
 from podium.operators.stats import heavy_keys, join_dimension, means_over_join, with_history
 from podium.plans import delivery, increments, lake, reports, stream
@@ -169,6 +169,11 @@ def athlete_careers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _gold_layer(spark, history.athlete_careers(*_silver_pair(spark, tables_dir)), "athlete_careers")
 
 
+def country_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countries rated by who finishes ahead of whom in the same events; written as gold."""
+    return _gold_layer(spark, ratings.country_strength(lake.silver(table(spark, tables_dir, RESULTS))), "country_strength")
+
+
 def athlete_bio_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bio row that ever stood, normalised, with the days on which it was valid; written as gold."""
     bio, changes = (normalize_strings(table(spark, tables_dir, name)) for name in (BIO, "athlete_bio_changes"))
