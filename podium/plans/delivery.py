@@ -15,11 +15,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 from podium.functions.messages import decode_messages
 from podium.functions.stamp import utc_day
 from podium.plans import stream
+from podium.sources.lake import read_layer, table_parts
 from podium.sources.replay import DAY, replay_messages
 from podium.sources.tables import Table, read_table
 from podium.sources.topics import Topic, read_messages_batch
 from podium.spec import STATS_SCHEMA, STATS_TOPIC, STREAM_STATS
-from podium.streaming.sinks import Sink, delivered_once, emit_snapshots, fan_out, run_dry, table_sink, topic_sink
+from podium.streaming.sinks import Sink, current_sink, delivered_once, emit_snapshots, fan_out, run_dry, table_sink, topic_sink
 from podium.workspace import table_name
 
 BATCH = "batch_id"
@@ -57,14 +58,21 @@ def table_rows(spark: SparkSession, table: Table) -> DataFrame | None:
 
 
 def both_once(to: Delivery, between: Sink | None = None) -> Sink:
-    """Every snapshot to the topic, then to the table, each exactly once. ``between`` is called after the first."""
+    """Every snapshot to the topic, then to the table, each exactly once; the latest one is also kept apart.
+    ``between`` is called after the first."""
     keys = list(STREAM_STATS.keys)
     of = lambda rows, batch_id: None if rows is None else rows.where(F.col(BATCH) == batch_id)
     on_topic = lambda spark, batch_id, since: of(topic_rows(spark, to.topic, since), batch_id)
     in_table = lambda spark, batch_id, since: of(table_rows(spark, to.table), batch_id)
     first = delivered_once(topic_sink(to.topic, BATCH), f"{to.work}/delivered/topic", on_topic, keys)
     second = delivered_once(table_sink(to.table, BATCH), f"{to.work}/delivered/table", in_table, keys)
-    return fan_out(first, *([between] if between else []), second)
+    return fan_out(first, *([between] if between else []), second, current_sink(to.work, STATS_TOPIC, BATCH))
+
+
+def current_stats(spark: SparkSession, to: Delivery) -> DataFrame:
+    """The latest snapshot that both sinks have, read without their history."""
+    held = table_parts(spark, to.work, "current", STATS_TOPIC)
+    return read_layer(spark, to.work, "current", STATS_TOPIC) if held else spark.createDataFrame([], SNAPSHOT_SCHEMA)
 
 
 def deliver_stats(spark: SparkSession, messages_path: str, bio: DataFrame, to: Delivery, between: Sink | None = None, by: str = "timestamp", step: int = DAY) -> None:

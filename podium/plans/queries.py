@@ -566,7 +566,7 @@ def resume_stream_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = lambda: delivery.deliver_stats(spark, path, bio, to, stop, "offset", last // 3 + 1)
     delivery.until_done(run, 2)
     run()
-    return final_snapshot(spark, to.table)
+    return delivery.current_stats(spark, to).select(*STATS_COLUMNS)
 
 
 def stat_snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from podium.functions.messages import encode_rows
 from podium.operators.cleaning import quoted
+from podium.sources.lake import write_layer
 from podium.sources.notes import read_note, write_note
 from podium.sources.tables import Table, append_table
 from podium.sources.topics import Topic, write_messages
@@ -54,6 +55,16 @@ def table_sink(table: Table, batch_id_column: str | None = None) -> Sink:
     return append
 
 
+def current_sink(root: str, table: str, batch_id_column: str | None = None) -> Sink:
+    """Keeps the latest snapshot alone in the layer ``current``, replaced in one step, so reading it doesn't scan the
+    history that other sinks gather. A retried micro-batch replaces it by the same rows."""
+
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        write_layer(_numbered(batch, batch_id, batch_id_column), root, "current", table)
+
+    return replace
+
+
 def console_sink(rows: int | None = 20, truncate: bool = False) -> Sink:
     """Prints each micro-batch at full width: up to ``rows`` rows as a table, or with
     ``rows=None`` every row, one line each, fetched one partition at a time so the driver never

@@ -77,6 +77,9 @@ def test_failures_between_and_within_writes_repeat_nothing(spark, data_dir, scra
     assert {row[-1] for row in held[0]} == set(range(days))
     delivery.deliver_stats(spark, path, bio, to)
     assert delivery.table_rows(spark, to.table).count() == len(held[1])
+    current = delivery.current_stats(spark, to)
+    assert same_rows(spark_rows(current)[1], spark_rows(delivery.table_rows(spark, to.table).where(F.col("batch_id") == days - 1))[1], rel=0.0) is None
+    assert len(current.inputFiles()) <= 8 < len(delivery.table_rows(spark, to.table).inputFiles())
 
 
 def test_a_partly_written_micro_batch_is_completed(spark, scratch):
