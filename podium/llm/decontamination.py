@@ -4,7 +4,8 @@ A short item inside a long document has a tiny Jaccard similarity with the whole
 therefore partitioned by size, and each document is seen as all its windows of the smallest size
 of each partition. Under one hash function, an item contained in a document and the window inside
 it share their minimum with a probability near their similarity; a window minimum that is some
-item's minimum makes the pair a candidate. Candidates are verified on their whole shingle sets.
+item's minimum makes the pair a candidate. Candidates are verified on their whole shingle sets. Items
+too short for a single shingle are looked up as exact runs of words.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.tables import pieces, text_bytes
-from podium.llm.words import distinct, mixed, row_reduce, shingles, words
+from podium.llm.tables import pieces, saved, text_bytes
+from podium.llm.words import Words, distinct, mixed, row_reduce, shingles, words
 
 MINIMA = 8
 _FACTORS = mixed(np.arange(101, 101 + MINIMA, dtype=np.uint64)) | np.uint64(1)
@@ -45,9 +46,19 @@ class Items:
 
     def __init__(self, ids: list, texts: list[str], width: int):
         column = pa.array(texts, pa.large_string())
-        hashes, first = distinct(*shingles(words(*text_bytes(column)), width))
+        found = words(*text_bytes(column))
+        hashes, first = distinct(*shingles(found, width))
         self.ids, self.sets = ids, [hashes[low:high] for low, high in zip(first[:-1], first[1:], strict=True)]
-        classes = np.array([len(one).bit_length() - 1 for one in self.sets])
+        length = np.diff(found.first)
+        #: By number of words below ``width``: a lookup of such runs and the items of each run.
+        self.runs: dict[int, tuple[Lookup, dict[int, list[int]]]] = {}
+        for size in sorted({int(one) for one in length if 0 < one < width}):
+            runs, at = shingles(found, size)
+            short: dict[int, list[int]] = {}
+            for item in np.flatnonzero(length == size).tolist():
+                short.setdefault(int(runs[at[item]]), []).append(item)
+            self.runs[size] = Lookup(np.array(list(short), np.uint64)), short
+        classes = np.array([len(one).bit_length() - 1 if many >= width else -1 for one, many in zip(self.sets, length, strict=True)])
         #: By exponent of the smallest size: for every hash function a lookup and the items of each minimum.
         self.partitions: dict[int, list[tuple[Lookup, dict[int, list[int]]]]] = {}
         for size in sorted({int(one) for one in classes if one >= 0}):
@@ -58,6 +69,17 @@ class Items:
                     owners.setdefault(int((self.sets[item] * factor).min()), []).append(item)
                 self.partitions[size].append((Lookup(np.array(list(owners), np.uint64)), owners))
 
+    def short(self, texts: Words) -> list[tuple[int, int]]:
+        """Every text (by number) and item of fewer words than a shingle that stands in it."""
+        found = []
+        for size, (lookup, owners) in self.runs.items():
+            runs, first = shingles(texts, size)
+            hits = lookup.hits(runs)
+            rows = np.searchsorted(first, hits, side="right") - 1
+            pairs = np.unique(np.rec.fromarrays([rows, runs[hits]]))
+            found += [(row, item) for row, run in pairs.tolist() for item in owners[run]]
+        return found
+
     def candidates(self, hashes: np.ndarray, first: np.ndarray) -> set[tuple[int, int]]:
         """Pairs of a text (by number) and an item that share a minimum."""
         found: set[tuple[int, int]] = set()
@@ -90,8 +112,10 @@ class Items:
 def _search(items: Items, width: int, percent: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
-            hashes, first = shingles(words(*text_bytes(piece.column(1))), width)
-            rows, own, found, shared = [], [], {}, []
+            texts = words(*text_bytes(piece.column(1)))
+            hashes, first = shingles(texts, width)
+            short = items.short(texts)
+            rows, own, found, shared = [row for row, _ in short], [item for _, item in short], {}, [1] * len(short)
             for row, item in sorted(items.candidates(hashes, first)):
                 if row not in found:
                     found = {row: np.unique(hashes[first[row] : first[row + 1]])}
@@ -114,19 +138,21 @@ def contained_items(documents: DataFrame, items: DataFrame, *, id: str = "doc_id
 
     Returns the document's ``id``, the ``item_id``, ``n_shared`` and ``n_item`` (the item's shingles
     in the document, and all) and ``containment``. An item with fewer words than ``width`` is one
-    shingle, found in documents that consist of the same words. Null and empty texts hold nothing
+    shingle, found wherever its words stand consecutively. Null and empty texts hold nothing
     and are found nowhere; repeated items are reported once, repeated documents each. Ids may be
     null. The items are the query set: they are searched for in blocks of bounded size, each in one
-    pass over the documents, whose texts are never shuffled.
+    pass over the documents, whose texts are never shuffled. A block's pairs are written before the
+    next block is read, so the driver holds one at a time.
     """
     documents = documents.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     items = items.select(F.col(item_id).cast("long").alias("item"), F.col(item_text).alias("text")).where("text is not null").distinct()
+    items = saved(items, "items")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         search = _search(Items([row["item"] for row in rows], [row["text"] for row in rows], width), width, percent)
-        part = documents.mapInArrow(search, "id long, item long, n_shared long, n_item long")
+        part = saved(documents.mapInArrow(search, "id long, item long, n_shared long, n_item long"), "pairs")
         found = part if found is None else found.union(part)
     return found.select(F.col("id").alias(id), F.col("item").alias(item_id), "n_shared", "n_item", (F.col("n_shared") / F.col("n_item")).alias("containment"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from podium.llm.tables import pieces, text_bytes
+from podium.llm.tables import pieces, saved, text_bytes
 from podium.llm.words import LETTERS, shingles, words
 
 GRAM = 3
@@ -67,25 +67,28 @@ def license_spans(documents: DataFrame, *, id: str = "doc_id", text: str = "text
     consecutively. A notice is found where at least ``share`` of its word triples occur on diagonals
     that lie at most ``slack`` words apart. Returns ``id``, ``n_words`` and ``spans``: an array of
     (first_word, label, exact, score), ordered, empty where there are none. A null or empty text
-    has no words. Rows with the same id and equally many words are taken for copies of one document.
+    has no words. Ids may be null or repeated: every row is a document of its own.
     The templates are a short list given by the caller, so they are broadcast.
     """
     documents = documents.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     rolled = documents.mapInArrow(_rolling, "id long, n_words long, grams array<long>")
-    rolled = rolled.select("id", "n_words", F.posexplode_outer("grams").alias("word", "gram"))
+    rolled = rolled.withColumn("row", F.monotonically_increasing_id())
+    rolled = rolled.select("row", "id", "n_words", F.posexplode_outer("grams").alias("word", "gram"))
     matched = rolled.join(F.broadcast(templates(documents.sparkSession, phrases, notices)), "gram", "left")
     # The first row of each document stays without a match, so that the document does.
     matched = matched.where("template is not null or coalesce(word, 0) = 0")
+    # A row's number holds for one run of its task, so the matches are written before they are grouped by it.
+    matched = saved(matched.select("row", "id", "n_words", "word", "template", "label", "exact", "size", "place"), "matches")
     diagonal = F.when(F.col("template").isNotNull(), F.col("word") - F.col("place")).alias("diagonal")
-    votes = matched.groupBy("id", "n_words", "template", "label", "exact", "size", diagonal).agg(F.collect_set("place").alias("places"))
+    votes = matched.groupBy("row", "id", "n_words", "template", "label", "exact", "size", diagonal).agg(F.collect_set("place").alias("places"))
 
-    order = Window.partitionBy("id", "n_words", "template").orderBy("diagonal")
+    order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > slack), F.lit(True))
     merged = votes.withColumn("cluster", F.sum(apart.cast("long")).over(order))
-    merged = merged.groupBy("id", "n_words", "template", "label", "exact", "size", "cluster").agg(
+    merged = merged.groupBy("row", "id", "n_words", "template", "label", "exact", "size", "cluster").agg(
         F.min("diagonal").alias("first_word"), F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"))
     score = F.col("found") / F.col("size")
     verified = F.when(F.col("exact"), F.col("found") == F.col("size")).otherwise(score >= share)
     span = F.when(verified, F.struct(F.greatest("first_word", F.lit(0)).cast("long").alias("first_word"), "label", "exact", score.alias("score")))
-    result = merged.groupBy("id", "n_words").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    return result.withColumnRenamed("id", id)
+    result = merged.groupBy("row", "id", "n_words").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    return result.drop("row").withColumnRenamed("id", id)

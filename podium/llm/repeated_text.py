@@ -23,6 +23,8 @@ from podium.llm.words import mixed
 
 #: Bytes of an anchor; window starts handled at once; stretches of one anchor that a task compares.
 ANCHOR, BLOCK, CROWD = 32, 1 << 19, 2000
+#: Stretches sent on at once; bytes of one document whose stretches of an anchor stay together.
+BATCH, PART = 1 << 16, 1 << 12
 _BASE = 0x9E3779B97F4A7C15 | 5
 _VALUES = mixed(np.arange(1001, 1257, dtype=np.uint64))
 
@@ -94,19 +96,22 @@ def _around(length: int):
             marks, groups = (column.to_numpy() for column in piece.column(2).flatten().flatten())
             known, row = np.unique(marks.view(np.uint64), return_index=True)
             place = np.minimum(np.searchsorted(known, anchor), len(known) - 1)
-            marked = np.flatnonzero(known[place] == anchor)
-            rows = np.searchsorted(offsets, first[marked], side="right") - 1
+            every = np.flatnonzero(known[place] == anchor)
             whole = data.tobytes()
-            texts = [whole[low : high + length] for low, high in zip(first[marked].tolist(), last[marked].tolist(), strict=True)]
-            columns = [piece.column(0).take(pa.array(rows)), pa.array(anchor[marked].view(np.int64)), pa.array(first[marked] - offsets[rows]), pa.array(texts, pa.binary()), pa.array(groups[row[place[marked]]])]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "anchor", "start", "stretch", "groups"])
+            for at in range(0, len(every), BATCH):
+                marked = every[at : at + BATCH]
+                rows = np.searchsorted(offsets, first[marked], side="right") - 1
+                texts = [whole[low : high + length] for low, high in zip(first[marked].tolist(), last[marked].tolist(), strict=True)]
+                columns = [piece.column(0).take(pa.array(rows)), pa.array(anchor[marked].view(np.int64)), pa.array(first[marked] - offsets[rows]), pa.array(texts, pa.binary()), pa.array(groups[row[place[marked]]])]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "anchor", "start", "stretch", "groups"])
 
     return cut
 
 
 def _compare(length: int):
     """Of the strings in one group of stretches, those that an earlier one equals, as ranges of
-    starts; where an anchor's stretches are spread over several groups, also every other string."""
+    starts; where an anchor's stretches are spread over several groups, also every other string with
+    its hash and bytes."""
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("id", "ascending"), ("start", "ascending")]).combine_chunks()
@@ -145,10 +150,13 @@ def _compare(length: int):
         begins, closes = np.flatnonzero((edge == 1) | split), np.flatnonzero((edge == -1) | split) - 1
         spread = table["groups"].to_numpy()[rows] > 1
         alone = np.flatnonzero(spread & ~covered)
+        strings = np.ndarray((len(data) - length + 1, length), np.uint8, data, strides=(1, 1))[at[alone]]
+        edges = np.concatenate([np.zeros(len(begins), np.int32), np.arange(len(alone) + 1, dtype=np.int32) * length])
         return pa.table({
             "id": np.concatenate([ids[begins], ids[alone]]), "start": np.concatenate([starts[begins], starts[alone]]),
             "stop": np.concatenate([starts[closes], starts[alone]]) + length,
-            "string": pa.array(np.concatenate([np.zeros(len(begins), np.int64), hashes[alone].view(np.int64)]), mask=np.arange(len(begins) + len(alone)) < len(begins))})
+            "string": pa.array(np.concatenate([np.zeros(len(begins), np.int64), hashes[alone].view(np.int64)]), mask=np.arange(len(begins) + len(alone)) < len(begins)),
+            "bytes": pa.BinaryArray.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(strings)])})
 
     return compare
 
@@ -195,13 +203,16 @@ def without_repeats(documents: DataFrame, *, id: str = "doc_id", text: str = "te
     around = marked.mapInArrow(_around(length), "id long, anchor long, start long, stretch binary, groups long")
     buckets = crowds.agg(F.sum("members")).first()[0] or 0
     bucket = F.pmod("anchor", F.lit(buckets // 20_000 + 1))
-    own = F.when(F.col("groups") > 1, F.struct("anchor", F.pmod(F.xxhash64("id"), "groups").alias("part"))).otherwise(F.struct(bucket.alias("anchor"), F.lit(-1).cast("long").alias("part")))
-    found = around.select(own.alias("group"), "id", "start", "stretch", "groups").groupBy("group").applyInArrow(_compare(length), "id long, start long, stop long, string long")
+    own = F.when(F.col("groups") > 1, F.struct("anchor", F.pmod(F.xxhash64("id", F.floor(F.col("start") / PART)), "groups").alias("part"))).otherwise(F.struct(bucket.alias("anchor"), F.lit(-1).cast("long").alias("part")))
+    found = around.select(own.alias("group"), "id", "start", "stretch", "groups").groupBy("group").applyInArrow(_compare(length), "id long, start long, stop long, string long, bytes binary")
     found = saved(found, "found")
 
     single = found.where("string is not null")
-    again = single.groupBy("string").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    again = single.join(again, "string").where("struct(id, start) <> first")
+    # Strings whose hash occurs in several groups meet again as bytes.
+    often = single.groupBy("string").agg(F.count("*").alias("copies")).where("copies > 1").select("string")
+    single = saved(single.join(often, "string").select("id", "start", "stop", "bytes"), "strings")
+    again = single.groupBy("bytes").agg(F.min(F.struct("id", "start")).alias("first"))
+    again = single.join(again, "bytes").where("struct(id, start) <> first")
     covered = found.where("string is null").select("id", "start", "stop").union(again.select("id", "start", "stop"))
     ranges = covered.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
     whole = copies.select("id", F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit((1 << 62)).alias("stop"))).alias("ranges"))
