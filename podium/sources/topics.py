@@ -12,9 +12,10 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from podium.sources.notes import read_note, write_note
 from podium.spec import MESSAGE_SCHEMA
 
 
@@ -87,8 +88,16 @@ def read_messages_batch(spark: SparkSession, topic: Topic) -> DataFrame:
     raise ValueError(f"unknown topic format {topic.format!r}")
 
 
+def _offset_note(topic: Topic) -> str:
+    return f"{topic.path}/_next_offset"
+
+
 def next_offset(spark: SparkSession, topic: Topic) -> int:
-    """The first offset above all on a folder topic; 0 while nothing has been written to it."""
+    """The first offset above all on a folder topic; 0 while nothing has been written to it. Each write
+    notes it beside the messages; they are searched only if there is no note or a write was cut short."""
+    noted = read_note(spark, _offset_note(topic))
+    if noted:
+        return int(noted)
     try:
         highest = read_messages_batch(spark, topic).agg(F.max("offset")).first()[0]
     except AnalysisException as missing:
@@ -103,7 +112,8 @@ def write_messages(messages: DataFrame, topic: Topic) -> None:
 
     Kafka assigns partitions and offsets. A folder topic records the writing task as the
     partition, the write time, and as the offset a number that rises within the task from above
-    all offsets already on the topic, so that partition and offset identify a record."""
+    all offsets already on the topic, so that partition and offset identify a record. Only one
+    writer at a time may append to a folder topic, and only through this function."""
     if topic.format == "kafka":
         (
             messages.select(F.col("key"), F.col("value"))
@@ -114,6 +124,9 @@ def write_messages(messages: DataFrame, topic: Topic) -> None:
         )
         return
     if topic.format == "files":
+        spark, written = messages.sparkSession, Observation()
+        start = next_offset(spark, topic)
+        write_note(spark, _offset_note(topic), "")
         within_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
         (
             messages.select(
@@ -121,13 +134,16 @@ def write_messages(messages: DataFrame, topic: Topic) -> None:
                 F.col("value").cast("binary").alias("value"),
                 F.lit(topic.name).alias("topic"),
                 F.spark_partition_id().alias("partition"),
-                (within_task + F.lit(next_offset(messages.sparkSession, topic)).cast("long")).alias("offset"),
+                (within_task + F.lit(start).cast("long")).alias("offset"),
                 F.current_timestamp().alias("timestamp"),
                 F.lit(0).alias("timestampType"),
             )
+            .observe(written, F.max("offset").alias("highest"))
             .write.mode("append")
             .parquet(topic.path)
         )
+        highest = written.get.get("highest")
+        write_note(spark, _offset_note(topic), str(start if highest is None else highest + 1))
         return
     raise ValueError(f"unknown topic format {topic.format!r}")
 

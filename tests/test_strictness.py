@@ -11,7 +11,8 @@ from podium.functions.csv_records import count_fields
 from podium.functions.messages import decode_payload
 from podium.operators.quality import all_null, out_of_order, unmatched
 from podium.sources.landed import malformed_records, parse_records
-from podium.sources.topics import Topic, read_messages_batch, write_messages
+from podium.sources.notes import read_note, write_note
+from podium.sources.topics import Topic, next_offset, read_messages_batch, write_messages
 
 
 def test_a_hundred_header_layouts(spark):
@@ -92,3 +93,18 @@ def test_late_and_blank_rows(spark):
     assert sorted((row["part"], row["place"], row["latest_before"]) for row in late.collect()) == [(0, 3, 30), (1, 2, 5)]
     blank = spark.createDataFrame([(None, None), (1, None), (None, "")], "a int, b string")
     assert [row[0] for row in blank.select(all_null(blank)).collect()] == [True, False, False]
+
+
+def test_offsets_go_on_after_the_noted_one_or_after_a_write_cut_short(spark, scratch):
+    topic = Topic.files("t", f"{scratch}/topic")
+    rows = spark.createDataFrame([(str(number), "v") for number in range(5)], "key string, value string").coalesce(1)
+    offsets = lambda: sorted(row["offset"] for row in read_messages_batch(spark, topic).collect())
+    write_messages(rows, topic)
+    write_messages(rows.where("false"), topic)
+    assert (offsets(), read_note(spark, f"{topic.path}/_next_offset")) == ([*range(5)], "5")
+    write_note(spark, f"{topic.path}/_next_offset", "")  # as a writer leaves it that fails after its messages
+    write_messages(rows, topic)
+    assert (offsets(), next_offset(spark, topic)) == ([*range(10)], 10)
+    write_note(spark, f"{topic.path}/_next_offset", "70")
+    write_messages(rows, topic)
+    assert offsets()[10:] == [*range(70, 75)]
