@@ -62,9 +62,10 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
             width *= 2
         if width < reach:
             least = np.minimum(least[: width - reach], least[reach - width :])
-        starts = np.arange(low, low + len(least))
-        ends = offsets[np.searchsorted(offsets, starts, side="right")]
-        inside = starts + length <= ends
+        high = low + len(least)
+        ends = offsets[np.searchsorted(offsets, low, side="right") : np.searchsorted(offsets, high) + 1]  # of the texts in this block
+        sizes = np.diff(np.minimum(ends, high), prepend=low)
+        inside = np.arange(low + length, high + length) <= np.repeat(ends, sizes)
         begins = inside.copy()
         begins[1:] &= (least[1:] != least[:-1]) | ~inside[:-1]
         closes = inside.copy()
