@@ -40,8 +40,9 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def topic_of(tables_dir: str, name: str, topic: str) -> Topic:
-    """A message table in the input folder, read as a topic."""
-    return Topic.files(topic, tables_dir, f"{name}.parquet")
+    """A message table in the input folder, one file or a folder of them, read as a topic. Its path is
+    written as a pattern, since Spark streams a single file only if a pattern finds it."""
+    return Topic.files(topic, f"{tables_dir.rstrip('/')}/{name}.parque[t]")
 
 
 # ---------------------------------------------------------------- batch lake

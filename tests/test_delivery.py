@@ -124,6 +124,18 @@ def test_resumed_stream_ends_with_the_same_means(spark, data_dir):
     assert same_rows(found, duckdb_rows(tables, statement("stream_athlete_stats"))[1]) is None
 
 
+def test_a_topic_in_several_files_is_read_whole(spark, data_dir, scratch):
+    """A message table may be a folder; the resumed stream then takes a third of its offsets in each micro-batch."""
+    tables = os.path.join(data_dir, "sf0.001")
+    queries.table(spark, tables, "result_messages").repartition(3).write.parquet(f"{scratch}/result_messages.parquet")
+    queries.table(spark, tables, queries.BIO).write.parquet(f"{scratch}/{queries.BIO}.parquet")
+    records = queries.table(spark, tables, "result_messages").count()
+    assert queries._result_messages(spark, scratch).count() == records
+    assert queries.drain_result_messages(spark, scratch).count() == records
+    _, found = spark_rows(queries.resume_stream_stats(spark, scratch), drop=("timestamp",))
+    assert same_rows(found, duckdb_rows(tables, statement("stream_athlete_stats"))[1]) is None
+
+
 def test_a_restarted_stream_reads_the_changed_table(spark, data_dir):
     """Events read before a restart keep their contribution from the old rows."""
     from podium.operators.cleaning import normalize_strings
