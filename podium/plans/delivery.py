@@ -19,7 +19,7 @@ from podium.sources.lake import read_layer, table_parts
 from podium.sources.replay import DAY, replay_messages
 from podium.sources.tables import Table, read_table
 from podium.sources.topics import Topic, read_messages_batch
-from podium.spec import STATS_SCHEMA, STATS_TOPIC, STREAM_STATS
+from podium.spec import RESULTS_TOPIC, STATS_SCHEMA, STATS_TOPIC, STREAM_STATS
 from podium.streaming.sinks import Sink, current_sink, delivered_once, emit_snapshots, fan_out, run_dry, table_sink, topic_sink
 from podium.workspace import table_name
 
@@ -81,8 +81,9 @@ def deliver_stats(spark: SparkSession, messages_path: str, bio: DataFrame, to: D
     goes on after the last micro-batch that was delivered."""
     events = stream.decode_events(replay_messages(spark, messages_path, by, step), keep=(*stream.POSITION, "timestamp"))
     needed = [STREAM_STATS.on, *STREAM_STATS.dim_keys, *STREAM_STATS.measures]
-    small = stream.dimension_fits_broadcast(bio, needed)
-    run_dry(emit_snapshots(stream.stats_query(events, bio, broadcast_dim=small), both_once(to, between), f"{to.work}/checkpoint"))
+    small, checkpoint = stream.dimension_fits_broadcast(bio, needed), f"{to.work}/checkpoint"
+    hot = None if small else stream.hot_athletes(spark, Topic.files(RESULTS_TOPIC, messages_path), checkpoint)
+    run_dry(emit_snapshots(stream.stats_query(events, bio, hot_keys=hot, broadcast_dim=small), both_once(to, between), checkpoint))
 
 
 def failing_at(*batch_ids: int) -> Sink:

@@ -56,8 +56,9 @@ def stream_dimension(bio: DataFrame) -> DataFrame:
 POSITION = ("partition", "offset")
 
 
-# Largest dimension, in bytes of the columns a join needs, that is shipped to every task.
-BROADCAST_LIMIT = 256 * 1024 * 1024
+# Largest dimension, in bytes of the columns a join needs, that is shipped to every task. It passes the
+# driver again with every micro-batch, where its hash table takes several times this size.
+BROADCAST_LIMIT = 4 * 1024 * 1024
 
 
 def enriched_events(

@@ -136,6 +136,21 @@ def test_a_topic_in_several_files_is_read_whole(spark, data_dir, scratch):
     assert same_rows(found, duckdb_rows(tables, statement("stream_athlete_stats"))[1]) is None
 
 
+def test_a_large_dimension_is_joined_by_a_shuffle(spark, data_dir, scratch, monkeypatch):
+    """Shipped to every task, it would pass the driver with every micro-batch."""
+    from podium.plans import stream
+
+    athletes = spark.range(300_000).selectExpr("id athlete_id", "'Male' sex", "'AAA' country_noc", "'180' height", "'70' weight")
+    assert not stream.dimension_fits_broadcast(athletes) and stream.dimension_fits_broadcast(athletes.limit(1000))
+    monkeypatch.setattr(stream, "dimension_fits_broadcast", lambda *_: False)
+    joins = []
+    monkeypatch.setattr(stream, "enrich_stream", lambda *args, join=stream.enrich_stream, **how: joins.append(how) or join(*args, **how))
+    tables = os.path.join(data_dir, "sf0.001")
+    _, found = spark_rows(queries.resume_stream_stats(spark, tables), drop=("timestamp",))
+    assert same_rows(found, duckdb_rows(tables, statement("stream_athlete_stats"))[1]) is None
+    assert joins and all(how["hot_keys"] and not how["broadcast_dim"] for how in joins)
+
+
 def test_a_restarted_stream_reads_the_changed_table(spark, data_dir):
     """Events read before a restart keep their contribution from the old rows."""
     from podium.operators.cleaning import normalize_strings
