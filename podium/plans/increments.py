@@ -3,7 +3,7 @@
 Every landed file is loaded once. Its rows are normalised and collapsed, and those that silver doesn't hold
 yet are added. Silver itself isn't read for it, only the fingerprints of its rows; where one is met
 again, the full rows are compared. A load is one part of the silver table, with its rows, their
-fingerprints and the account of the file side by side, so all three count from the same moment.
+fingerprints and the accounts of its files side by side, so all three count from the same moment.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from podium.sources.landed import table_records
 
 #: A table with more parts than this is rewritten as one.
 MOST_PARTS = 64
-_PRINT, _COPIES = "__print", "__copies"
+_PRINT, _COPIES, _FILE = "__print", "__copies", "__file"
 LOADS = "table_name string, file string, landed bigint, added bigint, known bigint, repeated bigint"
 
 
@@ -46,21 +46,27 @@ def _new_rows(rows: DataFrame, held: DataFrame | None, prints: DataFrame | None)
     return rows.join(same_print, reduce(Column.__and__, equal), "left_anti")
 
 
-def load_file(spark: SparkSession, records: DataFrame, root: str, table: str, file: str) -> None:
-    """Adds the rows of one landed file to silver, and accounts for its records."""
+def load_files(spark: SparkSession, records: DataFrame, root: str, table: str, files: list[str]) -> None:
+    """Adds the rows of landed files to silver as if the files came one after another, and accounts for the
+    records of each. A row that several of them hold belongs to the first."""
     path = f"{layer_path(root, 'silver', table)}/{new_part()}"
-    rows = normalize_strings(bronze_from_records(records.where(F.col("file") == file), table))
-    names = rows.columns
-    rows = rows.groupBy(*map(quoted, names)).agg(F.count("*").alias(_COPIES)).withColumn(_PRINT, F.xxhash64(*map(quoted, names)))
-    rows.write.parquet(f"{path}/landed")
+    numbers = spark.createDataFrame(list(enumerate(files)), f"{_FILE} int, file string")
+    own = records.where(F.col("file").between(files[0], files[-1])).join(F.broadcast(numbers), "file")
+    rows = normalize_strings(bronze_from_records(own, table, keep=(_FILE,)))
+    names = [name for name in rows.columns if name != _FILE]
+    rows.groupBy(*map(quoted, names), _FILE).agg(F.count("*").alias(_COPIES)).write.parquet(f"{path}/landed")
     rows = spark.read.parquet(f"{path}/landed")
-    _new_rows(rows, _held(spark, root, table, "rows"), _held(spark, root, table, "prints")).write.parquet(f"{path}/new")
+    first = rows.groupBy(*map(quoted, names)).agg(F.min_by(_COPIES, _FILE).alias(_COPIES), F.min(_FILE).alias(_FILE))
+    first = first.withColumn(_PRINT, F.xxhash64(*map(quoted, names)))
+    _new_rows(first, _held(spark, root, table, "rows"), _held(spark, root, table, "prints")).write.parquet(f"{path}/new")
     added = spark.read.parquet(f"{path}/new")
     added.select(names).write.parquet(f"{path}/rows")
     added.select(_PRINT).write.parquet(f"{path}/prints")
-    landed, (new, copies) = rows.agg(F.sum(_COPIES)).first()[0] or 0, added.agg(F.count("*"), F.sum(_COPIES)).first()
-    account = (table, file, landed, new, landed - (copies or 0), (copies or 0) - new)
-    spark.createDataFrame([account], LOADS).coalesce(1).write.parquet(f"{path}/loads")
+    landed = rows.groupBy(_FILE).agg(F.sum(_COPIES).alias("landed"))
+    new = added.groupBy(_FILE).agg(F.count("*").alias("added"), (F.sum(_COPIES) - F.count("*")).alias("repeated"))
+    account = numbers.join(landed, _FILE, "left").join(new, _FILE, "left").na.fill(0)
+    known = (F.col("landed") - F.col("added") - F.col("repeated")).alias("known")
+    account.select(F.lit(table).alias("table_name"), "file", "landed", "added", known, "repeated").coalesce(1).write.parquet(f"{path}/loads")
     part = path.rsplit("/", 1)[1]
     set_parts(spark, root, "silver", table, [*table_parts(spark, root, "silver", table), f"{part}/rows"])
 
@@ -76,14 +82,18 @@ def merge_parts(spark: SparkSession, root: str, table: str) -> None:
 def load_landed(spark: SparkSession, records: DataFrame, root: str, table: str) -> DataFrame:
     """Loads the files of a table that aren't loaded yet, in the order of their names, and returns the account
     of all: ``landed`` records, of which ``added`` are new rows, ``known`` equal a row of an earlier file, and
-    ``repeated`` only repeat a row that this file added."""
+    ``repeated`` only repeat a row that this file added. A load takes as many files as silver has had so far, so
+    however many wait, looking up what silver holds never costs more than the new files do."""
     own = table_records(records, table)
     files = own.select("file").distinct()
     loads = _held(spark, root, table, "loads")
     if loads is not None:
         files = files.join(loads, "file", "left_anti")
-    for file in sorted(row["file"] for row in files.collect()):
-        load_file(spark, own, root, table, file)
+    waiting, loaded = sorted(row["file"] for row in files.collect()), 0 if loads is None else loads.count()
+    while waiting:
+        now, waiting = waiting[: max(1, loaded)], waiting[max(1, loaded) :]
+        load_files(spark, own, root, table, now)
+        loaded += len(now)
         if len(table_parts(spark, root, "silver", table)) > MOST_PARTS:
             merge_parts(spark, root, table)
     loads = _held(spark, root, table, "loads")

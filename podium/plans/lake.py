@@ -40,11 +40,12 @@ def for_each_table(tables: Iterable[str], write: Callable[[str], None]) -> None:
         future.result()
 
 
-def bronze_from_records(records: DataFrame, table: str, infer: bool = False) -> DataFrame:
+def bronze_from_records(records: DataFrame, table: str, infer: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """The bronze form of one table from landed CSV records ``(file, line_no, line)``. Column types are
-    the table's own, or with ``infer`` those that all its values fit."""
+    the table's own, or with ``infer`` those that all its values fit. Without ``infer``, the records' columns
+    named in ``keep`` follow."""
     if not infer:
-        return parse_records(table_records(records, table), BRONZE_COLUMNS[table], BRONZE_TYPES[table])
+        return parse_records(table_records(records, table), BRONZE_COLUMNS[table], BRONZE_TYPES[table], keep)
     fields = parse_records(table_records(records, table), BRONZE_COLUMNS[table])
     return fields.select(*[typed(quoted(name), kind).alias(name) for name, kind in infer_types(fields).items()])
 

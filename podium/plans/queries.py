@@ -205,7 +205,7 @@ def lake_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_lake_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed files loaded into silver one after another, then gold brought up to date; what became of
+    """The landed files loaded into silver in the order of their names, then gold brought up to date; what became of
     the records of every file."""
     records, root = table(spark, tables_dir, "landed_csv"), new_workspace(spark, "lake")
     loads = [increments.load_landed(spark, records, root, name) for name in (BIO, RESULTS)]

@@ -79,9 +79,10 @@ def common_header(records: DataFrame) -> list[str] | None:
 
 
 def parse_records(
-    records: DataFrame, columns: list[str], types: Mapping[str, str] | None = None
+    records: DataFrame, columns: list[str], types: Mapping[str, str] | None = None, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """One row per non-header record, copies kept, with ``columns`` in that order.
+    """One row per non-header record, copies kept, with ``columns`` in that order, then the record's
+    own columns named in ``keep``.
 
     Fields follow the header of their own file by name: a column the header lacks is NULL,
     missing trailing fields are NULL and surplus fields are dropped. ``types`` maps columns to
@@ -90,18 +91,18 @@ def parse_records(
     body = records.where(F.col("line_no") > 1)
     header = common_header(records)
     if header is not None:
-        parsed = body.select(split_record(F.col("line"), max(len(header), 1)).alias("_fields"))
+        parsed = body.select(split_record(F.col("line"), max(len(header), 1)).alias("_fields"), *keep)
         picked = {c: F.get("_fields", header.index(c)) if c in header else F.lit(None).cast("string") for c in columns}
     else:
         # Files disagree on the header: each record meets its own file's names, one row per file,
         # broadcast when their number allows.
         heads = records.where(F.col("line_no") == 1)
         width = heads.agg(F.max(count_fields(F.col("line")))).first()[0] or 1
-        names = heads.select("file", split_record(F.col("line"), width).alias("_names"))
-        parsed = join_small(body, names, "file", "left").select(split_record(F.col("line"), width).alias("_fields"), "_names")
+        names = heads.select("file", split_record(F.col("line"), width).alias("_names")).distinct()
+        parsed = join_small(body, names, "file", "left").select(split_record(F.col("line"), width).alias("_fields"), "_names", *keep)
         places = {c: F.array_position("_names", F.lit(c)).cast("int") for c in columns}
         picked = {c: F.when(place > 0, F.get("_fields", place - 1)) for c, place in places.items()}
-    return parsed.select(*[typed(picked[c], types.get(c, "string")).alias(c) for c in columns])
+    return parsed.select(*[typed(picked[c], types.get(c, "string")).alias(c) for c in columns], *keep)
 
 
 def malformed_records(records: DataFrame) -> DataFrame:

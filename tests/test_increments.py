@@ -55,6 +55,19 @@ def test_loads_add_up_to_one_load_of_all(spark, data_dir, scratch, monkeypatch,
     assert same_rows(spark_rows(read_layer(spark, scratch, "silver", table))[1], whole) is None
 
 
+def test_many_waiting_files_take_few_loads(spark, scratch):
+    """Made-up landed files, each with a row of its own twice, one of the file before and one of all."""
+    table = "athlete_bio"
+    lines = lambda number: ["athlete_id,name", f"{number},New", f"{number},new ", f"{number - 1},new", "99,Every"]
+    names = [f"{table}/{number}{'X' if number % 2 else 'x'}.csv" for number in range(1, 10)]
+    records = [(name, place, line) for number, name in enumerate(names, 1) for place, line in enumerate(lines(number), 1)]
+    loads = increments.load_landed(spark, spark.createDataFrame(records, "file string, line_no long, line string"), scratch, table)
+    wanted = [(table, name, 4, *((3, 0, 1) if name == names[0] else (1, 2, 1))) for name in names]
+    assert sorted(map(tuple, loads.collect())) == wanted
+    assert len(table_parts(spark, scratch, "silver", table)) == 5
+    assert read_layer(spark, scratch, "silver", table).count() == 11
+
+
 def test_rows_with_equal_fingerprints_are_compared(spark):
     rows = spark.createDataFrame([(1, None, 5), (2, "b", 5)], f"a int, b string, {increments._PRINT} long")
     held = spark.createDataFrame([(1, None), (3, "c")], "a int, b string")
