@@ -221,8 +221,9 @@ def preview_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_event_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver results that no silver bio row matches: what the gold join drops."""
-    results, bio = _silver_pair(spark, tables_dir)
-    return unmatched(results, bio, "athlete_id")
+    results, bio = (normalize_strings(table(spark, tables_dir, name)) for name in (RESULTS, BIO))
+    # Copies match alike, so only those of the orphans need to be dropped.
+    return deduplicate(unmatched(results, bio, "athlete_id"))
 
 
 def conflicting_bio_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,6 +50,11 @@ def read_schema(df) -> str:
     return text.split("ReadSchema: ", 1)[1].split("\n", 1)[0]
 
 
+def test_orphans_need_only_the_athletes_ids(spark, tables):
+    text = plan_text(queries.orphan_event_results(spark, tables))
+    assert "ReadSchema: struct<athlete_id:bigint>" in text
+
+
 def test_message_decoding_reads_only_needed_columns(spark, tables):
     schema = read_schema(queries.decode_result_messages_json(spark, tables))
     assert schema == "struct<value:binary,partition:int,offset:bigint>"
