@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.measures import parse_measure
+from podium.operators.cleaning import deduplicate
 
 MEDALS = ("gold", "silver", "bronze")
 
@@ -29,11 +30,22 @@ def medal_table(results: DataFrame) -> DataFrame:
 
 def athlete_careers(results: DataFrame, bio: DataFrame) -> DataFrame:
     """One row per athlete with a result: the least of the athlete's names, Games attended, first
-    and last year, sports, and the events with each medal."""
-    year = edition_year(F.col("edition"))
-    events = [F.count_distinct(F.when(F.col("medal") == medal, F.struct("edition", "event"))).alias(medal) for medal in MEDALS]
-    careers = results.where("athlete_id is not null").groupBy("athlete_id").agg(
-        F.count_distinct("edition").alias("games"), F.min(year).alias("first_year"), F.max(year).alias("last_year"), F.count_distinct("sport").alias("sports"), *events)
+    and last year, sports, and the events with each medal. Copies of a row change nothing.
+
+    What is counted becomes distinct facts, a row each. Distinct counts side by side would have every
+    task hold each of its athletes once more for every count."""
+    won = F.col("medal").isin(*MEDALS)
+    kept = [F.when(won, F.col(name)).alias(name) for name in ("event", "medal")]
+    results = deduplicate(results.where("athlete_id is not null").select("athlete_id", "edition", "sport", *kept))
+    fact = lambda kind, value, event: F.struct(kind.alias("kind"), F.col(value).alias("value"), event.alias("event"))
+    none = F.lit(None).cast("string")
+    facts = F.array(fact(F.lit("games"), "edition", none), fact(F.lit("sports"), "sport", none), fact(F.col("medal"), "edition", F.col("event")))
+    facts = results.select("athlete_id", F.explode(facts).alias("fact")).select("athlete_id", "fact.*").where("kind is not null").distinct()
+    year = F.when(F.col("kind") == "games", edition_year(F.col("value")))
+    known = lambda kind: F.count_if((F.col("kind") == kind) & F.col("value").isNotNull()).alias(kind)
+    careers = facts.groupBy("athlete_id").agg(
+        known("games"), F.min(year).alias("first_year"), F.max(year).alias("last_year"), known("sports"),
+        *[F.count_if(F.col("kind") == medal).alias(medal) for medal in MEDALS])
     names = bio.groupBy("athlete_id").agg(F.min("name").alias("name"))
     return careers.join(names, "athlete_id", "left").select("athlete_id", "name", "games", "first_year", "last_year", "sports", *MEDALS)
 

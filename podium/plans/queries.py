@@ -167,7 +167,8 @@ def medal_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def athlete_careers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games, years, sports and medals of every athlete with a result; written as gold."""
-    return _gold_layer(spark, history.athlete_careers(*_silver_pair(spark, tables_dir)), "athlete_careers")
+    results, bio = (normalize_strings(table(spark, tables_dir, name)) for name in (RESULTS, BIO))
+    return _gold_layer(spark, history.athlete_careers(results, bio), "athlete_careers")
 
 
 def country_strength(spark: SparkSession, tables_dir: str) -> DataFrame:

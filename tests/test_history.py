@@ -25,6 +25,12 @@ def test_careers_ignore_copies(spark):
     assert sorted(map(tuple, athlete_careers(spark.createDataFrame(rows, RESULTS), bio).collect())) == [(1, "a", 3, 1996, 2000, 2, 2, 0, 0), (2, None, 0, None, None, 0, 0, 0, 0)]
 
 
+def test_careers_hold_no_row_for_every_count(spark):
+    """Distinct counts side by side would expand every row."""
+    careers = athlete_careers(spark.createDataFrame([], RESULTS), spark.createDataFrame([], "athlete_id long, name string"))
+    assert "Expand" not in careers._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_trend_is_the_slope_per_decade(spark):
     rows = [("s", "f", "2000 x", "170", "60"), ("s", "f", "2010 x", "172", "NaN"), ("s", "f", "2020 x", "174", "?"), ("s", "f", "x", "999", "1"), ("s", None, "2000 x", "170", "60")]
     found = body_trends(spark.createDataFrame(rows, "sport string, sex string, edition string, height string, weight string")).orderBy("sex").collect()
