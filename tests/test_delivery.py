@@ -151,6 +151,19 @@ def test_a_large_dimension_is_joined_by_a_shuffle(spark, data_dir, scratch, monk
     assert joins and all(how["hot_keys"] and not how["broadcast_dim"] for how in joins)
 
 
+def test_history_of_a_topic_in_several_files_has_every_day(spark, data_dir, scratch, monkeypatch):
+    """Also if the dimension is too large to be shipped to every task."""
+    from podium.plans import stream
+
+    tables = os.path.join(data_dir, "sf0.001")
+    queries.table(spark, tables, "result_messages").repartition(2).write.parquet(f"{scratch}/result_messages.parquet")
+    queries.table(spark, tables, queries.BIO).write.parquet(f"{scratch}/{queries.BIO}.parquet")
+    whole = spark_rows(queries.stat_snapshot_history(spark, tables), drop=("timestamp",))[1]
+    monkeypatch.setattr(stream, "dimension_fits_broadcast", lambda *_: False)
+    found = spark_rows(queries.stat_snapshot_history(spark, scratch), drop=("timestamp",))[1]
+    assert found and same_rows(found, whole) is None
+
+
 def test_a_restarted_stream_reads_the_changed_table(spark, data_dir):
     """Events read before a restart keep their contribution from the old rows."""
     from podium.operators.cleaning import normalize_strings
