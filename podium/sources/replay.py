@@ -53,9 +53,17 @@ class _Steps(DataSourceStreamReader):
                 footer = pq.read_metadata(file.path, filesystem=files)
                 column = footer.schema.names.index(self.by)
                 bounds = [(group, footer.row_group(group).column(column).statistics) for group in range(footer.num_row_groups)]
-                self.groups[file.path] = [(group, _position(own.min), _position(own.max)) for group, own in bounds if own and own.has_min_max]
+                extents = [(group, (own.min, own.max)) if own and own.has_min_max else (group, self._searched(files, file.path, group)) for group, own in bounds]
+                self.groups[file.path] = [(group, _position(low), _position(high)) for group, (low, high) in extents if low is not None]
         return [(path, *group) for path, groups in self.groups.items() for group in groups]
 
+    def _searched(self, files: fs.FileSystem, path: str, group: int) -> tuple:
+        """The bounds of a row group whose footer has none, as for times that Spark writes by default."""
+        with files.open_input_file(path) as file:
+            column = pq.ParquetFile(file).read_row_group(group, columns=[self.by]).column(0)
+        whole = pc.min_max(column.cast(to_arrow_schema(MESSAGE_SCHEMA).field(self.by).type).cast(pa.int64())).as_py()
+        return whole["min"], whole["max"]
+
     def initialOffset(self) -> dict:
         least = min((low for _, _, low, _ in self._extents()), default=0)
         return {"position": least - least % self.step}
